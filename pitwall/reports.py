@@ -129,3 +129,56 @@ def bronze_write_audit(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.schemas import RAW_TABLES
     from pitwall.sources.raw import read_table
     return views.bronze_write_audit({name: read_table(spark, folder, name) for name in RAW_TABLES})
+
+
+# Ingestion ------------------------------------------------------------------------
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.raw import read_responses
+    return read_responses(spark, folder)
+
+
+def ingest_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import decode_records
+    return decode_records(_responses(spark, folder), "meetings")
+
+
+def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import decode_records
+    return decode_records(_responses(spark, folder), "sessions")
+
+
+def ingest_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import decode_records
+    return decode_records(_responses(spark, folder), "drivers")
+
+
+def ingest_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import decode_records
+    return decode_records(_responses(spark, folder), "laps")
+
+
+def ingest_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import decode_records
+    return decode_records(_responses(spark, folder), "pit")
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import decode_records
+    return decode_records(_responses(spark, folder), "weather")
+
+
+def response_validation(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import response_validation as validate
+    return validate(_responses(spark, folder))
+
+
+def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.sources.responses import pending_requests as pending
+    sessions = RawTables.from_folder(spark, folder).sessions
+    return pending(_responses(spark, folder), views.race_session_keys(sessions).distinct())
+
+
+def bronze_laps_merge(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans.ingest import merged_laps
+    return merged_laps(RawTables.from_folder(spark, folder).laps, _responses(spark, folder))

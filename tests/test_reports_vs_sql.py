@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall import reports
-from pitwall.plans import gold_sql, silver_sql, views_sql
+from pitwall.plans import gold_sql, ingest_sql, silver_sql, views_sql
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -28,6 +28,15 @@ CASES = {
     "driver_directory": views_sql.DRIVER_DIRECTORY_SQL,
     "fetch_plan": views_sql.FETCH_PLAN_SQL,
     "bronze_write_audit": views_sql.BRONZE_WRITE_AUDIT_SQL,
+    "ingest_meetings": ingest_sql.INGEST_MEETINGS_SQL,
+    "ingest_sessions": ingest_sql.INGEST_SESSIONS_SQL,
+    "ingest_drivers": ingest_sql.INGEST_DRIVERS_SQL,
+    "ingest_laps": ingest_sql.INGEST_LAPS_SQL,
+    "ingest_pit_stops": ingest_sql.INGEST_PIT_STOPS_SQL,
+    "ingest_weather": ingest_sql.INGEST_WEATHER_SQL,
+    "response_validation": ingest_sql.RESPONSE_VALIDATION_SQL,
+    "pending_requests": ingest_sql.PENDING_REQUESTS_SQL,
+    "bronze_laps_merge": ingest_sql.BRONZE_LAPS_MERGE_SQL,
 }
 
 
