@@ -71,7 +71,11 @@ def with_ctes(sql: str, *names: str) -> str:
         visit(n)
     if not order:
         return sql
-    return "WITH " + ",\n".join(f"{n} AS ({CTES[n][1]})" for n in order) + "\n" + sql
+    head = "WITH " + ",\n".join(f"{n} AS ({CTES[n][1]})" for n in order)
+    body = sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return head + ",\n" + body[5:]
+    return head + "\n" + sql
 
 
 cte("roster", """

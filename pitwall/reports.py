@@ -182,3 +182,190 @@ def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_laps_merge(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans.ingest import merged_laps
     return merged_laps(RawTables.from_folder(spark, folder).laps, _responses(spark, folder))
+
+
+# Data quality ---------------------------------------------------------------------
+
+def roster_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.roster_conflicts(RawTables.from_folder(spark, folder).drivers)
+
+
+def team_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    layers = Layers.of(spark, folder)
+    return quality.team_changes(layers.roster, layers.raw.sessions)
+
+
+def orphan_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    raw = RawTables.from_folder(spark, folder)
+    return quality.orphan_laps(raw.laps, raw.sessions, raw.drivers)
+
+
+def orphan_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    raw = RawTables.from_folder(spark, folder)
+    return quality.orphan_pit_stops(raw.pit_stops, raw.sessions, raw.drivers)
+
+
+def sessions_without_meeting(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    raw = RawTables.from_folder(spark, folder)
+    return quality.sessions_without_meeting(raw.sessions, raw.meetings)
+
+
+def duplicate_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.duplicate_laps(RawTables.from_folder(spark, folder).laps)
+
+
+def dedupe_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.dedupe_laps(RawTables.from_folder(spark, folder).laps)
+
+
+def lap_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.lap_rejection_reasons(Layers.of(spark, folder).enriched_laps)
+
+
+def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    raw = RawTables.from_folder(spark, folder)
+    return quality.weather_coverage(raw.sessions, raw.weather)
+
+
+def approx_unique_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.approx_unique_laps(RawTables.from_folder(spark, folder).laps)
+
+
+def pit_lap_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    raw = RawTables.from_folder(spark, folder)
+    return quality.pit_lap_alignment(raw.pit_stops, raw.laps)
+
+
+def late_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.late_laps(RawTables.from_folder(spark, folder).laps)
+
+
+# Pace analytics -------------------------------------------------------------------
+
+def session_driver_pace(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.session_driver_pace(Layers.of(spark, folder).race_laps)
+
+
+def theoretical_best_lap(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.theoretical_best_lap(Layers.of(spark, folder).silver_laps)
+
+
+def fastest_lap_per_session(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.fastest_lap_per_session(Layers.of(spark, folder).race_laps)
+
+
+def session_pace_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.session_pace_ranking(Layers.of(spark, folder).race_laps)
+
+
+def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.teammate_head_to_head(Layers.of(spark, folder).race_laps)
+
+
+def lap_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.lap_time_percentiles(Layers.of(spark, folder).race_laps)
+
+
+def approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.approx_lap_time_quantiles(Layers.of(spark, folder).race_laps)
+
+
+def lap_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.lap_deltas(Layers.of(spark, folder).race_laps)
+
+
+def stint_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.stint_summary(Layers.of(spark, folder).race_laps)
+
+
+def circuit_year_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    layers = Layers.of(spark, folder)
+    return pace.circuit_year_stats(layers.race_laps, layers.raw.weather)
+
+
+def driver_year_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.driver_year_stats(Layers.of(spark, folder).race_laps)
+
+
+def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.season_summary(Layers.of(spark, folder).race_laps)
+
+
+def meeting_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    raw = RawTables.from_folder(spark, folder)
+    return pace.meeting_schedule(raw.sessions, raw.meetings)
+
+
+def circuit_records(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.circuit_records(Layers.of(spark, folder).race_laps)
+
+
+def pit_stop_leaderboard(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.pit_stop_leaderboard(pit_stops_with_team(spark, folder), k)
+
+
+def team_season_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.team_season_pivot(Layers.of(spark, folder).race_laps)
+
+
+def team_driver_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.team_driver_rollup(Layers.of(spark, folder).race_laps)
+
+
+def rain_pace_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    layers = Layers.of(spark, folder)
+    return pace.rain_pace_comparison(layers.race_laps, gold.session_weather(layers.raw.weather))
+
+
+def speed_trap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.speed_trap_stats(Layers.of(spark, folder).silver_laps)
+
+
+def mini_sector_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.mini_sector_status_counts(RawTables.from_folder(spark, folder).laps)
+
+
+def lap_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.lap_time_histogram(Layers.of(spark, folder).race_laps)
+
+
+def lap_weather_asof(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from pitwall.plans import pace
+    layers = Layers.of(spark, folder)
+    race = layers.silver_laps.filter(F.col("session_type") == silver.RACE)
+    return pace.lap_weather_asof(race, layers.raw.weather)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall import reports
-from pitwall.plans import gold_sql, ingest_sql, silver_sql, views_sql
+from pitwall.plans import gold_sql, ingest_sql, pace_sql, quality_sql, silver_sql, views_sql
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -37,6 +37,37 @@ CASES = {
     "response_validation": ingest_sql.RESPONSE_VALIDATION_SQL,
     "pending_requests": ingest_sql.PENDING_REQUESTS_SQL,
     "bronze_laps_merge": ingest_sql.BRONZE_LAPS_MERGE_SQL,
+    "roster_conflicts": quality_sql.ROSTER_CONFLICTS_SQL,
+    "team_changes": quality_sql.TEAM_CHANGES_SQL,
+    "orphan_laps": quality_sql.ORPHAN_LAPS_SQL,
+    "orphan_pit_stops": quality_sql.ORPHAN_PIT_STOPS_SQL,
+    "sessions_without_meeting": quality_sql.SESSIONS_WITHOUT_MEETING_SQL,
+    "duplicate_laps": quality_sql.DUPLICATE_LAPS_SQL,
+    "dedupe_laps": quality_sql.DEDUPE_LAPS_SQL,
+    "lap_rejection_reasons": quality_sql.LAP_REJECTION_REASONS_SQL,
+    "weather_coverage": quality_sql.WEATHER_COVERAGE_SQL,
+    "pit_lap_alignment": quality_sql.PIT_LAP_ALIGNMENT_SQL,
+    "session_driver_pace": pace_sql.SESSION_DRIVER_PACE_SQL,
+    "theoretical_best_lap": pace_sql.THEORETICAL_BEST_LAP_SQL,
+    "fastest_lap_per_session": pace_sql.FASTEST_LAP_PER_SESSION_SQL,
+    "session_pace_ranking": pace_sql.SESSION_PACE_RANKING_SQL,
+    "teammate_head_to_head": pace_sql.TEAMMATE_HEAD_TO_HEAD_SQL,
+    "lap_time_percentiles": pace_sql.LAP_TIME_PERCENTILES_SQL,
+    "lap_deltas": pace_sql.LAP_DELTAS_SQL,
+    "stint_summary": pace_sql.STINT_SUMMARY_SQL,
+    "circuit_year_stats": pace_sql.CIRCUIT_YEAR_STATS_SQL,
+    "driver_year_stats": pace_sql.DRIVER_YEAR_STATS_SQL,
+    "season_summary": pace_sql.SEASON_SUMMARY_SQL,
+    "meeting_schedule": pace_sql.MEETING_SCHEDULE_SQL,
+    "circuit_records": pace_sql.CIRCUIT_RECORDS_SQL,
+    "pit_stop_leaderboard": pace_sql.PIT_STOP_LEADERBOARD_SQL,
+    "team_season_pivot": pace_sql.TEAM_SEASON_PIVOT_SQL,
+    "team_driver_rollup": pace_sql.TEAM_DRIVER_ROLLUP_SQL,
+    "rain_pace_comparison": pace_sql.RAIN_PACE_COMPARISON_SQL,
+    "speed_trap_stats": pace_sql.SPEED_TRAP_STATS_SQL,
+    "mini_sector_status_counts": pace_sql.MINI_SECTOR_STATUS_COUNTS_SQL,
+    "lap_time_histogram": pace_sql.LAP_TIME_HISTOGRAM_SQL,
+    "lap_weather_asof": pace_sql.LAP_WEATHER_ASOF_SQL,
 }
 
 
