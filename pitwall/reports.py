@@ -369,3 +369,10 @@ def lap_weather_asof(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers.of(spark, folder)
     race = layers.silver_laps.filter(F.col("session_type") == silver.RACE)
     return pace.lap_weather_asof(race, layers.raw.weather)
+
+
+# Models ---------------------------------------------------------------------------
+
+def driver_circuit_pace_model(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import model
+    return model.driver_circuit_pace_model(Layers.of(spark, folder).race_laps)
