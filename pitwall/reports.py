@@ -376,3 +376,9 @@ def lap_weather_asof(spark: SparkSession, folder: str) -> DataFrame:
 def driver_circuit_pace_model(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import model
     return model.driver_circuit_pace_model(Layers.of(spark, folder).race_laps)
+
+
+def podium_prediction(spark: SparkSession, folder: str, test_year: int = 2025) -> DataFrame:
+    from pitwall.plans import podium
+    layers = Layers.of(spark, folder)
+    return podium.podium_prediction(layers.silver_laps, layers.silver_sessions, test_year)
