@@ -16,17 +16,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.schemas import RESPONSES_SCHEMA
 
+# The fetch runs in Python workers.  Shipping this module's code with the task (by
+# value) means workers need only the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Transport = Callable[[dict], tuple[int, "str | None"]]
 
 PUBLIC_API = "https://api.openf1.org/v1"
