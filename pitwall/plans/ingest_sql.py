@@ -21,7 +21,8 @@ def decode_sql(endpoint: str, extra: bool = False, keep_request: bool = False) -
     for name, dtype in fields:
         sql_type = _SQL_TYPES[repr(dtype)]
         value = "request_year" if (endpoint == "meetings" and name == "year") else f"r.{name}"
-        cols.append(f"CAST({value} AS {sql_type}) AS {name}")
+        cast = "CAST" if sql_type == "VARCHAR" or value == "request_year" else "TRY_CAST"
+        cols.append(f"{cast}({value} AS {sql_type}) AS {name}")
     if keep_request:
         cols.insert(0, "request_session_key")
     return o.with_ctes(f"""

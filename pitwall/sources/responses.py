@@ -14,7 +14,8 @@ when its runtime size allows, so bodies need not be shuffled at all.
 
 Records are parsed with every known field typed as text.  A number sent as a JSON
 string and a number sent as a JSON number both arrive as their text and are converted
-by one explicit cast, so neither is silently lost.
+by one explicit conversion, so neither is silently lost; a string that holds no number
+(the feed sometimes sends ``"None"``) becomes NULL, like JSON null.
 """
 
 from __future__ import annotations
@@ -77,6 +78,11 @@ def response_validation(responses: DataFrame) -> DataFrame:
         *REQUEST, "attempts", "final_status", "reason", "last_fetched_at")
 
 
+def typed(text: Column, dtype: T.DataType) -> Column:
+    """A record field's text as its declared type; text that is no such value is NULL."""
+    return text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
+
+
 def record_struct(endpoint: str, extra: bool) -> T.StructType:
     fields = list(ENDPOINT_FIELDS[endpoint]) + (list(ENDPOINT_EXTRA_FIELDS.get(endpoint, [])) if extra else [])
     return T.StructType([T.StructField(name, T.StringType()) for name, _ in fields])
@@ -103,7 +109,7 @@ def decode_records(responses: DataFrame, endpoint: str, extra: bool = False,
     fields = list(ENDPOINT_FIELDS[endpoint]) + (list(ENDPOINT_EXTRA_FIELDS.get(endpoint, [])) if extra else [])
     cols = []
     for name, dtype in fields:
-        value = F.col(f"r.{name}").cast(dtype)
+        value = typed(F.col(f"r.{name}"), dtype)
         if endpoint == "meetings" and name == "year":
             value = F.col("request_year").cast(dtype)
         cols.append(value.alias(name))

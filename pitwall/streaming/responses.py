@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.schemas import ENDPOINT_FIELDS, RESPONSES_SCHEMA
-from pitwall.sources.responses import body_is_array, record_struct
+from pitwall.sources.responses import body_is_array, record_struct, typed
 
 
 def read_responses_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -33,7 +33,7 @@ def decode_stream(responses: DataFrame, endpoint: str = "laps") -> DataFrame:
     usable = (responses.filter((F.col("endpoint") == endpoint) & (F.col("status") == 200) & body_is_array())
               .dropDuplicates(["endpoint", "request_params"]))
     records = usable.select(F.explode(F.from_json("body", T.ArrayType(record_struct(endpoint, False)))).alias("r"))
-    return records.select(*[F.col(f"r.{name}").cast(dtype).alias(name) for name, dtype in ENDPOINT_FIELDS[endpoint]])
+    return records.select(*[typed(F.col(f"r.{name}"), dtype).alias(name) for name, dtype in ENDPOINT_FIELDS[endpoint]])
 
 
 def start_decode(decoded: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -125,3 +125,11 @@ def test_merge_replaces_refetched_sessions_and_is_idempotent(spark, namespace):
     assert first == second
     assert [(r[0], r[6]) for r in first] == [(10, 88.5), (20, 95.0)]
     assert merged_laps(old, fresh).count() == 2
+
+
+def test_text_that_is_no_number_becomes_null(spark):
+    # A made-up laps body with a duration sent as the text "None".
+    df = responses(spark, [(1, "laps", "session_key=10", None, 10, 1, 200,
+                            '[{"session_key": 10, "driver_number": "7", "lap_duration": "None", '
+                            '"duration_sector_1": "31.5", "is_pit_out_lap": "true"}]')])
+    assert [tuple(r) for r in decode_records(df, "laps").collect()] == [(10, 7, None, 31.5, None, None, None, True)]
