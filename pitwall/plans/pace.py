@@ -114,16 +114,21 @@ def _per_lap(race_laps: DataFrame) -> DataFrame:
 
 
 def lap_deltas(race_laps: DataFrame) -> DataFrame:
-    """Lap-to-lap change of lap time for every race lap with a lap number (repeats kept)."""
+    """Lap-to-lap change of lap time for every race lap with a lap number (repeats kept).
+
+    One shuffle: rows are partitioned by car and session and ordered by lap number.  The
+    previous lap is the largest lap number strictly below this one (a range frame ending
+    one below), and its time is the smallest time recorded for that lap number.
+    """
     laps = _per_lap(race_laps)
-    per_number = laps.groupBy(*CAR, "lap_number").agg(F.min(T).alias("_min"))
-    w = Window.partitionBy(*CAR).orderBy("lap_number")
-    prev = per_number.select(*CAR, "lap_number",
-                             F.lag("lap_number").over(w).alias("prev_lap_number"),
-                             F.lag("_min").over(w).alias("prev_lap_time"))
-    return laps.join(prev, on=[*CAR, "lap_number"]).select(
-        *CAR, "lap_number", T, "prev_lap_number", "prev_lap_time",
-        (F.col(T) - F.col("prev_lap_time")).alias("delta_sec"))
+    same_lap = Window.partitionBy(*CAR, "lap_number")
+    before = Window.partitionBy(*CAR).orderBy("lap_number").rangeBetween(Window.unboundedPreceding, -1)
+    with_min = laps.withColumn("_min", F.min(T).over(same_lap))
+    return with_min.select(
+        *CAR, "lap_number", T,
+        F.max("lap_number").over(before).alias("prev_lap_number"),
+        F.last("_min").over(before).alias("prev_lap_time"),
+    ).withColumn("delta_sec", F.col(T) - F.col("prev_lap_time"))
 
 
 def stint_summary(race_laps: DataFrame) -> DataFrame:

@@ -48,12 +48,22 @@ def race_results(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFram
             .join(starts, on="session_key"))
 
 
+def qualifying_grid(silver_laps: DataFrame, session_type: str = "Qualifying") -> DataFrame:
+    """Per meeting and car: best lap of the meeting's sessions of ``session_type`` and its
+    rank among the meeting's cars (ties to the smaller car number)."""
+    laps = silver_laps.filter(F.col("session_type") == session_type)
+    best = laps.groupBy("meeting_key", "driver_number").agg(
+        F.min("lap_time_seconds").alias("best_lap_sec"), F.min("driver_name").alias("driver_name"),
+        F.min("team_name").alias("team_name"))
+    w = Window.partitionBy("meeting_key").orderBy("best_lap_sec", "driver_number")
+    return best.select("meeting_key", "driver_number", "driver_name", "team_name", "best_lap_sec",
+                       F.row_number().over(w).cast("int").alias("grid_position"))
+
+
 def _session_ranks(silver_laps: DataFrame, session_type: str, name: str) -> DataFrame:
     """Rank of each car's best lap among the cars of its meeting's sessions of a type."""
-    laps = silver_laps.filter(F.col("session_type") == session_type)
-    best = laps.groupBy("meeting_key", "driver_number").agg(F.min("lap_time_seconds").alias("_best"))
-    w = Window.partitionBy("meeting_key").orderBy("_best", "driver_number")
-    return best.select("meeting_key", "driver_number", F.row_number().over(w).cast("double").alias(name))
+    grid = qualifying_grid(silver_laps, session_type)
+    return grid.select("meeting_key", "driver_number", F.col("grid_position").cast("double").alias(name))
 
 
 def podium_features(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFrame:

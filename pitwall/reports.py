@@ -382,3 +382,19 @@ def podium_prediction(spark: SparkSession, folder: str, test_year: int = 2025) -
     from pitwall.plans import podium
     layers = Layers.of(spark, folder)
     return podium.podium_prediction(layers.silver_laps, layers.silver_sessions, test_year)
+
+
+def race_results(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from pitwall.plans import podium
+    layers = Layers.of(spark, folder)
+    results = podium.race_results(layers.silver_laps, layers.silver_sessions)
+    return results.select("session_key", "meeting_key", "year", "driver_number", "driver_name", "team_name",
+                          F.col("position").cast("int").alias("position"), "laps_completed", "race_time",
+                          F.col("field_size").cast("int").alias("field_size"))
+
+
+def qualifying_grid(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import podium
+    return podium.qualifying_grid(Layers.of(spark, folder).silver_laps)

@@ -35,13 +35,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[dict], tuple[int, "str | None"]]
 
-PUBLIC_API = "https://api.openf1.org/v1"
-
-
 class HttpTransport:
-    """GET ``base_url/endpoint?request_params`` with a timeout; returns (status, body)."""
+    """GET ``base_url/endpoint?request_params`` with a timeout; returns (status, body).
+
+    ``base_url`` is the timing service's API root, for example ``https://host/v1``.
+    """
 
-    def __init__(self, base_url: str = PUBLIC_API, timeout: float = 30.0):
+    def __init__(self, base_url: str, timeout: float = 30.0):
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall import reports
-from pitwall.plans import gold_sql, ingest_sql, pace_sql, quality_sql, silver_sql, views_sql
+from pitwall.plans import gold_sql, ingest_sql, pace_sql, podium_sql, quality_sql, silver_sql, views_sql
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -68,6 +68,8 @@ CASES = {
     "mini_sector_status_counts": pace_sql.MINI_SECTOR_STATUS_COUNTS_SQL,
     "lap_time_histogram": pace_sql.LAP_TIME_HISTOGRAM_SQL,
     "lap_weather_asof": pace_sql.LAP_WEATHER_ASOF_SQL,
+    "race_results": podium_sql.RACE_RESULTS_SQL,
+    "qualifying_grid": podium_sql.QUALIFYING_GRID_SQL,
 }
 
 
