@@ -23,16 +23,16 @@ from pitwall.operators.components import bipartite_components
 from pitwall.session import ensure_checkpoint_dir
 
 
-def _apply(cells: DataFrame, nodes: DataFrame, group: list[str]) -> DataFrame:
-    """nodes with q = A p for the normal-equation matrix A of the cells."""
-    p_col = nodes.filter(F.col("kind") == "b").select(*group, F.col("name").alias("_col"), F.col("p").alias("_p"))
-    p_row = nodes.filter(F.col("kind") == "a").select(*group, F.col("name").alias("_row"), F.col("p").alias("_p"))
+def _apply(cells: DataFrame, nodes: DataFrame, group: list[str], src: str = "p", dst: str = "q") -> DataFrame:
+    """nodes with ``dst`` = A ``src`` for the normal-equation matrix A of the cells."""
+    p_col = nodes.filter(F.col("kind") == "b").select(*group, F.col("name").alias("_col"), F.col(src).alias("_p"))
+    p_row = nodes.filter(F.col("kind") == "a").select(*group, F.col("name").alias("_row"), F.col(src).alias("_p"))
     off_row = (cells.join(p_col, on=[*group, "_col"]).groupBy(*group, "_row").agg(F.sum(F.col("_n") * F.col("_p")).alias("_off"))
                .select(*group, F.lit("a").alias("kind"), F.col("_row").alias("name"), "_off"))
     off_col = (cells.join(p_row, on=[*group, "_row"]).groupBy(*group, "_col").agg(F.sum(F.col("_n") * F.col("_p")).alias("_off"))
                .select(*group, F.lit("b").alias("kind"), F.col("_col").alias("name"), "_off"))
     return (nodes.join(off_row.unionByName(off_col), on=[*group, "kind", "name"], how="left")
-            .withColumn("q", F.col("m") * F.col("p") + F.coalesce("_off", F.lit(0.0))).drop("_off"))
+            .withColumn(dst, F.col("m") * F.col(src) + F.coalesce("_off", F.lit(0.0))).drop("_off"))
 
 
 def _per_group(values: dict, group_col: str, default: float = 0.0) -> Column:
@@ -58,47 +58,58 @@ def fit_additive(cells: DataFrame, group: str, row: str, col: str, count: str, t
     ensure_checkpoint_dir(spark)
     g = [group]
     cells = cells.select(F.col(group), F.col(row).alias("_row"), F.col(col).alias("_col"),
-                         F.col(count).cast("double").alias("_n"), F.col(total).cast("double").alias("_s")).checkpoint()
+                         F.col(count).cast("double").alias("_n"), F.col(total).cast("double").alias("_s"))
+    # Persisted first, so writing the checkpoint does not compute the laps pipeline again.
+    cells = cells.persist().checkpoint()
     rows = cells.groupBy(*g, "_row").agg(F.sum("_n").alias("m"), F.sum("_s").alias("rhs")).select(
         *g, F.lit("a").alias("kind"), F.col("_row").alias("name"), "m", "rhs")
     cols = cells.groupBy(*g, "_col").agg(F.sum("_n").alias("m"), F.sum("_s").alias("rhs")).select(
         *g, F.lit("b").alias("kind"), F.col("_col").alias("name"), "m", "rhs")
-    # x = 0, r = rhs, z = r / m, p = z
-    nodes = rows.unionByName(cols).select(
+    # Preconditioned conjugate gradients in the single-reduction form (Chronopoulos and
+    # Gear): each iteration updates the vectors elementwise, applies A once (w = A u) and
+    # takes both dot products in the same pass.  Start: x = 0, r = rhs, u = r / m.
+    start = rows.unionByName(cols).select(
         *g, "kind", "name", "m", F.lit(0.0).alias("x"), F.col("rhs").alias("r"),
-        (F.col("rhs") / F.col("m")).alias("z"), (F.col("rhs") / F.col("m")).alias("p")).checkpoint()
+        (F.col("rhs") / F.col("m")).alias("u"), F.lit(0.0).alias("p"), F.lit(0.0).alias("s"))
+    nodes = _apply(cells, start.persist().checkpoint(), g, "u", "w").persist().checkpoint()
 
-    def scalars(df: DataFrame, *aggs) -> dict:
+    def reductions(df: DataFrame) -> dict:
+        aggs = (F.sum(F.col("r") * F.col("u")), F.sum(F.col("w") * F.col("u")),
+                F.max(F.abs(F.col("r") / F.col("m"))))
         return {r[0]: tuple(r[1:]) for r in df.groupBy(*g).agg(*aggs).collect()}
 
-    first = scalars(nodes, F.sum(F.col("r") * F.col("z")), F.max(F.abs(F.col("r") / F.col("m"))))
-    rz = {k: v[0] for k, v in first.items()}
+    stats = reductions(nodes)
+    gamma = {k: v[0] for k, v in stats.items()}
+    alpha = {k: (v[0] / v[1] if v[1] else 0.0) for k, v in stats.items()}
+    beta = {k: 0.0 for k in stats}
     # A group (season) whose residual is below ``tol`` is frozen: further steps would
     # only add rounding noise to it.
-    done = {k for k, v in first.items() if (v[1] or 0.0) < tol}
+    done = {k for k, v in stats.items() if (v[2] or 0.0) < tol}
     for _ in range(max_iter):
-        if len(done) == len(rz):
+        if len(done) == len(stats):
             break
-        with_q = _apply(cells, nodes, g).persist()
-        pq = {k: v[0] for k, v in scalars(with_q, F.sum(F.col("p") * F.col("q"))).items()}
-        alpha = {k: (rz[k] / pq[k] if pq.get(k) and k not in done else 0.0) for k in rz}
-        stepped = (with_q.withColumn("_alpha", _per_group(alpha, group))
-                   .withColumn("x", F.col("x") + F.col("_alpha") * F.col("p"))
-                   .withColumn("r", F.col("r") - F.col("_alpha") * F.col("q"))
-                   .withColumn("z", F.col("r") / F.col("m"))
-                   .drop("q", "_alpha")).persist()
-        stats = scalars(stepped, F.sum(F.col("r") * F.col("z")), F.max(F.abs(F.col("r") / F.col("m"))))
-        with_q.unpersist()
-        rz_new = {k: v[0] for k, v in stats.items()}
-        done |= {k for k, v in stats.items() if (v[1] or 0.0) < tol}
-        beta = {k: (rz_new[k] / rz[k] if rz.get(k) and k not in done else 0.0) for k in rz_new}
+        a_now = {k: (0.0 if k in done else v) for k, v in alpha.items()}
+        b_now = {k: (0.0 if k in done else v) for k, v in beta.items()}
+        stepped = (nodes.withColumn("_a", _per_group(a_now, group)).withColumn("_b", _per_group(b_now, group))
+                   .withColumn("p", F.col("u") + F.col("_b") * F.col("p"))
+                   .withColumn("s", F.col("w") + F.col("_b") * F.col("s"))
+                   .withColumn("x", F.col("x") + F.col("_a") * F.col("p"))
+                   .withColumn("r", F.col("r") - F.col("_a") * F.col("s"))
+                   .withColumn("u", F.col("r") / F.col("m"))
+                   .drop("_a", "_b", "w"))
         previous = nodes
-        nodes = stepped.withColumn("p", F.col("z") + _per_group(beta, group) * F.col("p"))
-        nodes = nodes.persist()
-        nodes = nodes.checkpoint()
-        stepped.unpersist()
+        nodes = _apply(cells, stepped, g, "u", "w").persist().checkpoint()
         previous.unpersist()
-        rz = rz_new
+        stats = reductions(nodes)
+        for k, (g_new, delta, worst) in stats.items():
+            if k in done:
+                continue
+            if (worst or 0.0) < tol:
+                done.add(k)
+                continue
+            b_k = g_new / gamma[k] if gamma[k] else 0.0
+            denom = delta - b_k * g_new / alpha[k] if alpha[k] else delta
+            beta[k], alpha[k], gamma[k] = b_k, (g_new / denom if denom else 0.0), g_new
     a = nodes.filter(F.col("kind") == "a").select(*g, F.col("name").alias(row), F.col("x").alias("effect"))
     b = nodes.filter(F.col("kind") == "b").select(*g, F.col("name").alias(col), F.col("x").alias("effect"))
     lab_rows, lab_cols = bipartite_components(cells, g, "_row", "_col")

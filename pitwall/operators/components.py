@@ -25,10 +25,10 @@ def bipartite_components(edges: DataFrame, group: Sequence[str], left: str, righ
     """
     ensure_checkpoint_dir(edges.sparkSession)
     group = list(group)
-    pairs = edges.select(*group, left, right).distinct().checkpoint()
+    pairs = edges.select(*group, left, right).distinct().persist().checkpoint()
     lab_l = pairs.select(*group, left).distinct().withColumn("component", F.concat(F.lit("L:"), F.col(left).cast("string")))
     lab_r = pairs.select(*group, right).distinct().withColumn("component", F.concat(F.lit("R:"), F.col(right).cast("string")))
-    lab_l, lab_r = lab_l.checkpoint(), lab_r.checkpoint()
+    lab_l, lab_r = lab_l.persist().checkpoint(), lab_r.persist().checkpoint()
     for _ in range(max_rounds):
         from_l = pairs.join(lab_l, on=[*group, left]).groupBy(*group, right).agg(F.min("component").alias("_c"))
         new_r = (lab_r.join(from_l, on=[*group, right], how="left")

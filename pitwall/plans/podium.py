@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.plans.silver import RACE
+from pitwall.session import ensure_checkpoint_dir
 
 FEATURES = ("quali_rank", "practice_rank", "prior_avg_position", "prior_podiums", "prior_races",
             "team_prior_avg_position", "field_size")
@@ -91,7 +92,10 @@ def podium_features(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataF
 def podium_prediction(silver_laps: DataFrame, silver_sessions: DataFrame, test_year: int = 2025) -> DataFrame:
     """Per car and race: podium probability, predicted and actual podium, and whether
     the race belongs to the held-out season."""
-    feats = podium_features(silver_laps, silver_sessions).filter(F.col("year").isNotNull())
+    ensure_checkpoint_dir(silver_laps.sparkSession)
+    # One row per car and race, reused by the imputer, the fit and the scoring: written
+    # once to the shared checkpoint folder instead of being derived from laps three times.
+    feats = podium_features(silver_laps, silver_sessions).filter(F.col("year").isNotNull()).checkpoint()
     inputs = list(FEATURES)
     imputed = [f"{c}_filled" for c in inputs]
     pipeline = Pipeline(stages=[

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.pick import pick_first
@@ -45,7 +45,8 @@ def season_top_drivers(driver_stats: DataFrame, year: int = 2024, k: int = 10) -
     order = [F.col("avg_lap_time_sec").asc_nulls_last(), F.col("driver_name").asc_nulls_last(),
              F.col("driver_code").asc_nulls_last(), F.col("team_name").asc_nulls_last()]
     top = driver_stats.filter(F.col("year") == year).orderBy(*order).limit(k)
-    numbered = global_row_number(top, order)
+    # At most k rows remain, so numbering them in one partition is bounded by k.
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("position", *driver_stats.columns)
 
 
