@@ -76,6 +76,18 @@ def session_context(silver_sessions_df: DataFrame) -> DataFrame:
     )
 
 
+def car_context(laps: DataFrame, roster: DataFrame, silver_sessions_df: DataFrame) -> DataFrame:
+    """Roster and session context for every (session_key, driver_number) that has laps.
+
+    Built from the distinct cars of the laps (a map-side combined aggregation), so its
+    size is the number of cars per session, not the number of laps; a session listed k
+    times gives each of its cars k rows.
+    """
+    cars = laps.select("session_key", "driver_number").distinct()
+    return (cars.join(roster, on=["session_key", "driver_number"], how="left")
+            .join(session_context(silver_sessions_df), on="session_key", how="left"))
+
+
 def enriched_laps(laps: DataFrame, roster: DataFrame, silver_sessions_df: DataFrame) -> DataFrame:
     """Every raw lap with roster and session context, typed, with derived lap time.
 
@@ -83,11 +95,18 @@ def enriched_laps(laps: DataFrame, roster: DataFrame, silver_sessions_df: DataFr
     sectors (NULL if any is NULL); NaN and infinities count as NULL.  ``is_pit_lap`` is
     the pit-out flag as 1/0/NULL.  No row is removed: a session listed k times yields
     each of its laps k times.
+
+    Batch laps are joined once, on (session_key, driver_number), to
+    :func:`car_context`: the laps are shuffled at most once, and a session holding a
+    large share of the laps is spread over its cars instead of landing on one key.  A
+    stream joins the static roster and sessions directly.
     """
-    joined = (
-        laps.join(roster, on=["session_key", "driver_number"], how="left")
-        .join(session_context(silver_sessions_df), on="session_key", how="left")
-    )
+    if laps.isStreaming:
+        joined = (laps.join(roster, on=["session_key", "driver_number"], how="left")
+                  .join(session_context(silver_sessions_df), on="session_key", how="left"))
+    else:
+        joined = laps.join(car_context(laps, roster, silver_sessions_df),
+                           on=["session_key", "driver_number"], how="left")
     typed = joined.withColumns({
         "duration_sector_1": finite("duration_sector_1"),
         "duration_sector_2": finite("duration_sector_2"),

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import silver
-from pitwall.session import checkpoint_root
+from pitwall.session import checkpoint_root, ensure_checkpoint_dir
 from pitwall.sources.raw import RawTables
 from pitwall.streaming import laps, responses, weather
 from pitwall.streaming.sinks import latest_rows
@@ -28,11 +28,20 @@ def run_folder(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def _cleaned_stream(spark: SparkSession, folder: str) -> DataFrame:
+def static_context(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Roster and cleaned sessions, written once to the shared checkpoint folder so
+    that micro-batches read them instead of recomputing them from the raw tables."""
+    ensure_checkpoint_dir(spark)
     raw = RawTables.from_folder(spark, folder)
-    sessions = silver.silver_sessions(raw.sessions, raw.meetings)
+    roster = silver.driver_roster(raw.drivers).checkpoint()
+    sessions = silver.silver_sessions(raw.sessions, raw.meetings).checkpoint()
+    return roster, sessions
+
+
+def _cleaned_stream(spark: SparkSession, folder: str) -> DataFrame:
+    roster, sessions = static_context(spark, folder)
     stream = laps.read_laps_stream(spark, folder, file_glob="bronze_laps.parquet")
-    return laps.clean_laps_stream(stream, silver.driver_roster(raw.drivers), sessions)
+    return laps.clean_laps_stream(stream, roster, sessions)
 
 
 def streaming_silver_laps(spark: SparkSession, folder: str) -> DataFrame:
