@@ -311,3 +311,63 @@ def lap_weather_asof(race_silver_laps: DataFrame, weather: DataFrame, bucket_sec
                        ["air_temperature", "track_temperature", "rainfall"], bucket_seconds=bucket_seconds)
     return joined.select(*CAR, "lap_number", "lap_start", T, "reading_time", "air_temperature",
                          "track_temperature", "rainfall")
+
+
+def sector_leaders(race_laps: DataFrame) -> DataFrame:
+    """Per race session and sector: the car with the fastest sector time and its margin
+    over the next fastest car (NULL when only one car has a time).  Ties go to the
+    smaller car number.  A session has at most 99 cars, so each ranking is bounded."""
+    sectors = F.array(*[F.struct(F.lit(i).alias("sector"), F.col(f"duration_sector_{i}").alias("t"))
+                        for i in (1, 2, 3)])
+    per_car = (race_laps.select("session_key", "driver_number", "driver_name", F.inline(sectors))
+               .filter(F.col("t").isNotNull())
+               .groupBy("session_key", "sector", "driver_number")
+               .agg(F.min("t").alias("best_sector_sec"), F.min("driver_name").alias("driver_name")))
+    w = Window.partitionBy("session_key", "sector").orderBy("best_sector_sec", "driver_number")
+    ranked = per_car.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= 2)
+    second = ranked.filter(F.col("_rank") == 2).select("session_key", "sector", F.col("best_sector_sec").alias("_next"))
+    return (ranked.filter(F.col("_rank") == 1).join(second, on=["session_key", "sector"], how="left")
+            .select("session_key", F.col("sector").cast("int").alias("sector"), "driver_number", "driver_name",
+                    "best_sector_sec", (F.col("_next") - F.col("best_sector_sec")).alias("margin_sec")))
+
+
+def race_gap_chart(race_laps: DataFrame) -> DataFrame:
+    """Per race session, lap number and car: cumulative time over the car's valid laps up
+    to that lap, the gap to the smallest cumulative time at that lap, and the position.
+
+    A lap number recorded more than once counts with its smallest time.  A car missing a
+    valid lap has no row for it, and its later cumulative times omit that lap.  Times are
+    summed exactly (as decimals), so equal totals tie exactly and break by car number.
+    """
+    per_lap = _per_lap(race_laps).groupBy(*CAR, "lap_number").agg(F.min(T).alias("_t"))
+    upto = Window.partitionBy(*CAR).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = per_lap.withColumn("_cum", F.sum(F.col("_t").cast("decimal(18,6)")).over(upto))
+    at_lap = Window.partitionBy("session_key", "lap_number")
+    order = Window.partitionBy("session_key", "lap_number").orderBy("_cum", "driver_number")
+    return cumulative.select(
+        "session_key", "lap_number", "driver_number", F.col("_cum").cast("double").alias("cumulative_sec"),
+        (F.col("_cum") - F.min("_cum").over(at_lap)).cast("double").alias("gap_to_leader_sec"),
+        F.row_number().over(order).cast("int").alias("position"))
+
+
+def pit_stop_time_loss(pit_stops: DataFrame, race_laps: DataFrame) -> DataFrame:
+    """Time lost to each pit stop of a race: in-lap plus out-lap against twice the car's
+    median race lap.
+
+    The in-lap is the stop's lap number, the out-lap the next one (smallest time when a
+    lap number repeats).  The median is exact, over the car's race laps with repeats.
+    Stops without a lap number, or of cars without race laps, are left out.
+    """
+    laps = _per_lap(race_laps)
+    per_lap = laps.groupBy(*CAR, "lap_number").agg(F.min(T).alias("_t"))
+    medians = exact_percentiles(laps, CAR, T, [0.5], ["car_median_lap_sec"]).drop("n")
+    stops = (pit_stops.filter(F.col("lap_number").isNotNull())
+             .select(*CAR, F.col("lap_number").cast("int").alias("lap_number"), "pit_duration")
+             .join(medians, on=CAR))
+    in_lap = per_lap.select(*CAR, "lap_number", F.col("_t").alias("in_lap_sec"))
+    out_lap = per_lap.select(*CAR, (F.col("lap_number") - 1).alias("lap_number"), F.col("_t").alias("out_lap_sec"))
+    joined = (stops.join(in_lap, on=[*CAR, "lap_number"], how="left")
+              .join(out_lap, on=[*CAR, "lap_number"], how="left"))
+    loss = F.col("in_lap_sec") + F.col("out_lap_sec") - 2 * F.col("car_median_lap_sec")
+    return joined.select(*CAR, "lap_number", "pit_duration", "in_lap_sec", "out_lap_sec", "car_median_lap_sec",
+                         loss.alias("time_loss_sec"))

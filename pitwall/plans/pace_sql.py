@@ -178,3 +178,47 @@ w AS (SELECT session_key, reading_time, air_temperature, track_temperature, rain
 SELECT l.session_key, l.driver_number, l.lap_number, l.lap_start, l.{T}, w.reading_time, w.air_temperature,
        w.track_temperature, w.rainfall
 FROM l ASOF LEFT JOIN w ON l.session_key = w.session_key AND l.lap_start >= w.reading_time""", "silver_laps")
+
+SECTOR_LEADERS_SQL = o.with_ctes("""
+WITH per_car AS (
+  SELECT session_key, sector, driver_number, min(t) AS best_sector_sec, min(driver_name) AS driver_name FROM (
+    SELECT session_key, driver_number, driver_name, 1 AS sector, duration_sector_1 AS t FROM race_laps
+    UNION ALL SELECT session_key, driver_number, driver_name, 2, duration_sector_2 FROM race_laps
+    UNION ALL SELECT session_key, driver_number, driver_name, 3, duration_sector_3 FROM race_laps)
+  WHERE t IS NOT NULL GROUP BY session_key, sector, driver_number),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY session_key, sector ORDER BY best_sector_sec, driver_number) AS rk
+           FROM per_car)
+SELECT a.session_key, CAST(a.sector AS INTEGER) AS sector, a.driver_number, a.driver_name, a.best_sector_sec,
+       b.best_sector_sec - a.best_sector_sec AS margin_sec
+FROM ranked a LEFT JOIN ranked b ON a.session_key = b.session_key AND a.sector = b.sector AND b.rk = 2
+WHERE a.rk = 1""", "race_laps")
+
+RACE_GAP_CHART_SQL = o.with_ctes(f"""
+WITH per_lap AS (SELECT session_key, driver_number, lap_number, min({T}) AS t FROM race_laps
+                 WHERE lap_number IS NOT NULL GROUP BY session_key, driver_number, lap_number),
+cum AS (SELECT a.session_key, a.lap_number, a.driver_number,
+               (SELECT sum(CAST(b.t AS DECIMAL(18,6))) FROM per_lap b WHERE b.session_key = a.session_key
+                  AND b.driver_number = a.driver_number AND b.lap_number <= a.lap_number) AS cum
+        FROM per_lap a)
+SELECT session_key, lap_number, driver_number, CAST(cum AS DOUBLE) AS cumulative_sec,
+       CAST(cum - min(cum) OVER (PARTITION BY session_key, lap_number) AS DOUBLE) AS gap_to_leader_sec,
+       CAST(row_number() OVER (PARTITION BY session_key, lap_number ORDER BY cum, driver_number)
+            AS INTEGER) AS position
+FROM cum""", "race_laps")
+
+PIT_STOP_TIME_LOSS_SQL = o.with_ctes(f"""
+WITH l AS (SELECT * FROM race_laps WHERE lap_number IS NOT NULL),
+per_lap AS (SELECT session_key, driver_number, lap_number, min({T}) AS t FROM l
+            GROUP BY session_key, driver_number, lap_number),
+med AS (SELECT session_key, driver_number, quantile_cont({T}, 0.5) AS car_median_lap_sec FROM l
+        GROUP BY session_key, driver_number)
+SELECT p.session_key, p.driver_number, CAST(p.lap_number AS INTEGER) AS lap_number, p.pit_duration,
+       i.t AS in_lap_sec, x.t AS out_lap_sec, m.car_median_lap_sec,
+       i.t + x.t - 2 * m.car_median_lap_sec AS time_loss_sec
+FROM bronze_pit_stops p
+JOIN med m ON p.session_key = m.session_key AND p.driver_number = m.driver_number
+LEFT JOIN per_lap i ON i.session_key = p.session_key AND i.driver_number = p.driver_number
+  AND i.lap_number = p.lap_number
+LEFT JOIN per_lap x ON x.session_key = p.session_key AND x.driver_number = p.driver_number
+  AND x.lap_number = p.lap_number + 1
+WHERE p.lap_number IS NOT NULL""", "race_laps")

@@ -398,3 +398,19 @@ def race_results(spark: SparkSession, folder: str) -> DataFrame:
 def qualifying_grid(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import podium
     return podium.qualifying_grid(Layers.of(spark, folder).silver_laps)
+
+
+def sector_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.sector_leaders(Layers.of(spark, folder).race_laps)
+
+
+def race_gap_chart(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.race_gap_chart(Layers.of(spark, folder).race_laps)
+
+
+def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    layers = Layers.of(spark, folder)
+    return pace.pit_stop_time_loss(layers.raw.pit_stops, layers.race_laps)

@@ -68,6 +68,9 @@ CASES = {
     "mini_sector_status_counts": pace_sql.MINI_SECTOR_STATUS_COUNTS_SQL,
     "lap_time_histogram": pace_sql.LAP_TIME_HISTOGRAM_SQL,
     "lap_weather_asof": pace_sql.LAP_WEATHER_ASOF_SQL,
+    "sector_leaders": pace_sql.SECTOR_LEADERS_SQL,
+    "race_gap_chart": pace_sql.RACE_GAP_CHART_SQL,
+    "pit_stop_time_loss": pace_sql.PIT_STOP_TIME_LOSS_SQL,
     "race_results": podium_sql.RACE_RESULTS_SQL,
     "qualifying_grid": podium_sql.QUALIFYING_GRID_SQL,
 }
