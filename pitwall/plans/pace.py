@@ -131,16 +131,44 @@ def lap_deltas(race_laps: DataFrame) -> DataFrame:
     ).withColumn("delta_sec", F.col(T) - F.col("prev_lap_time"))
 
 
-def stint_summary(race_laps: DataFrame) -> DataFrame:
-    """Stints between pit stops per car and race: first and last lap, laps, mean pace."""
+def _stints(race_laps: DataFrame) -> DataFrame:
+    """Per (session, car, lap number): row count, exact and double sums of lap time, and
+    the stint (1 + pit-out lap numbers above 1 up to this lap)."""
     per_number = _per_lap(race_laps).groupBy(*CAR, "lap_number").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(finite(T)).alias("_n"),
         decimal_sum(T).alias("_sum"),
+        F.sum(T).alias("_fsum"),
         any_flag((F.col("is_pit_lap") == 1) & (F.col("lap_number") > 1)).alias("_out"),
     )
     running = Window.partitionBy(*CAR).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, 0)
-    staged = per_number.withColumn("stint", (F.lit(1) + F.sum("_out").over(running)).cast("int"))
+    return per_number.withColumn("stint", (F.lit(1) + F.sum("_out").over(running)).cast("int"))
+
+
+def tyre_degradation(race_laps: DataFrame) -> DataFrame:
+    """Per stint of a car's race: the least-squares slope of lap time over lap number
+    (seconds lost per lap), over every lap row of the stint; NULL below two lap numbers.
+
+    The slope needs only sums (n, sum x, sum y, sum xy, sum x^2), so it is computed from
+    the per-lap table without revisiting the laps.
+    """
+    x = F.col("lap_number").cast("double")
+    stints = _stints(race_laps).groupBy(*CAR, "stint").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.sum("_rows").alias("_n"),
+        F.sum(x * F.col("_rows")).alias("_sx"),
+        F.sum("_fsum").alias("_sy"),
+        F.sum(x * F.col("_fsum")).alias("_sxy"),
+        F.sum(x * x * F.col("_rows")).alias("_sxx"),
+    )
+    denom = F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    slope = F.when(denom > 0, (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom)
+    return stints.select(*CAR, "stint", "laps", slope.alias("degradation_sec_per_lap"))
+
+
+def stint_summary(race_laps: DataFrame) -> DataFrame:
+    """Stints between pit stops per car and race: first and last lap, laps, mean pace."""
+    staged = _stints(race_laps)
     return staged.groupBy(*CAR, "stint").agg(
         F.min("lap_number").alias("first_lap"),
         F.max("lap_number").alias("last_lap"),

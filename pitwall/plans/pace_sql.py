@@ -222,3 +222,12 @@ LEFT JOIN per_lap i ON i.session_key = p.session_key AND i.driver_number = p.dri
 LEFT JOIN per_lap x ON x.session_key = p.session_key AND x.driver_number = p.driver_number
   AND x.lap_number = p.lap_number + 1
 WHERE p.lap_number IS NOT NULL""", "race_laps")
+
+TYRE_DEGRADATION_SQL = o.with_ctes(f"""
+WITH l AS (SELECT * FROM race_laps WHERE lap_number IS NOT NULL),
+outs AS (SELECT DISTINCT session_key, driver_number, lap_number FROM l WHERE is_pit_lap = 1 AND lap_number > 1),
+st AS (SELECT l.*, CAST(1 + (SELECT count(*) FROM outs x WHERE x.session_key = l.session_key
+        AND x.driver_number = l.driver_number AND x.lap_number <= l.lap_number) AS INTEGER) AS stint FROM l)
+SELECT session_key, driver_number, stint, count(DISTINCT lap_number) AS laps,
+       CASE WHEN count(DISTINCT lap_number) > 1 THEN regr_slope({T}, lap_number) END AS degradation_sec_per_lap
+FROM st GROUP BY session_key, driver_number, stint""", "race_laps")

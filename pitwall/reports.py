@@ -414,3 +414,8 @@ def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import pace
     layers = Layers.of(spark, folder)
     return pace.pit_stop_time_loss(layers.raw.pit_stops, layers.race_laps)
+
+
+def tyre_degradation(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.tyre_degradation(Layers.of(spark, folder).race_laps)

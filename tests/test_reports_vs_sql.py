@@ -71,6 +71,7 @@ CASES = {
     "sector_leaders": pace_sql.SECTOR_LEADERS_SQL,
     "race_gap_chart": pace_sql.RACE_GAP_CHART_SQL,
     "pit_stop_time_loss": pace_sql.PIT_STOP_TIME_LOSS_SQL,
+    "tyre_degradation": pace_sql.TYRE_DEGRADATION_SQL,
     "race_results": podium_sql.RACE_RESULTS_SQL,
     "qualifying_grid": podium_sql.QUALIFYING_GRID_SQL,
 }

@@ -65,3 +65,21 @@ def test_late_weather_readings_still_count(spark, odd):
     got = latest_rows(spark, out, ["session_key", "window_start"])
     want = weather.weather_windows(readings)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_decoding_stream_restarts_and_decodes_each_request_once(spark, sf001):
+    root = tempfile.mkdtemp(prefix="pitwall-decode-test-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    from pitwall.sources.raw import read_responses
+    from pitwall.sources.responses import decode_records
+    from pitwall.streaming import responses as decode
+    landed = read_responses(spark, sf001)
+    # The same responses land again in a later round, as a fetcher retrying a task would.
+    for part in (landed, landed):
+        part.write.mode("append").parquet(landing)
+        stream = decode.read_responses_stream(spark, landing)
+        decode.start_decode(decode.decode_stream(stream, "laps"), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    want = decode_records(landed, "laps")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
