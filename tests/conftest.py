@@ -54,13 +54,14 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
-def _norm(v):
+def _norm(v, places: int | None = None):
+    """A comparable form of a value; floats rounded to ``places`` when given (sort keys)."""
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return round(v, places) if places is not None else v
     if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, places) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -71,7 +72,18 @@ def _key(row):
 
 
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    """Rows in a canonical order: sorted on a key with floats rounded to 4 places, so
+    that values differing only in the last bits of a double pair up."""
+    pairs = [(tuple(_norm(v, 4) for v in r), tuple(_norm(v) for v in r)) for r in rows]
+    return [full for _, full in sorted(pairs, key=lambda p: (_key(p[0]), _key(p[1])))]
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, folder: str, sql: str, float_tol: float = 1e-6):
@@ -84,7 +96,4 @@ def assert_same_rows(df, folder: str, sql: str, float_tol: float = 1e-6):
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= float_tol * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)
+            assert _close(a, b, float_tol), (g, w)
