@@ -1,8 +1,10 @@
 """Pace analytics over the cleaned laps: per car and session, per season, per circuit.
 
-Per-lap windows (deltas, stints) run over laps first reduced to one row per
-(session, car, lap number), so a window group is one car's distinct laps of one race,
-bounded by the race length.  Everything else is a single map-side-combined aggregation.
+Per-lap running values (deltas, stints, cumulative race time) run over laps first
+reduced to one row per (session, car, lap number), in blocks of lap numbers per car, so
+a window group never holds more than one block of one car's laps, however long the race
+(see :mod:`pitwall.operators.running`).  Everything else is a single map-side-combined
+aggregation.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pitwall.operators.asof import asof_join
 from pitwall.operators.percentiles import exact_percentiles
 from pitwall.operators.pick import pick_first
 from pitwall.operators.ranking import top_k_per_group
+from pitwall.operators.running import DEFAULT_BLOCK, previous_row, running_sum
 
 T = "lap_time_seconds"
 CAR = ["session_key", "driver_number"]
@@ -113,25 +116,24 @@ def _per_lap(race_laps: DataFrame) -> DataFrame:
     return race_laps.filter(F.col("lap_number").isNotNull())
 
 
-def lap_deltas(race_laps: DataFrame) -> DataFrame:
+def lap_deltas(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Lap-to-lap change of lap time for every race lap with a lap number (repeats kept).
 
-    One shuffle: rows are partitioned by car and session and ordered by lap number.  The
-    previous lap is the largest lap number strictly below this one (a range frame ending
-    one below), and its time is the smallest time recorded for that lap number.
+    The previous lap is the largest lap number strictly below this one, and its time is
+    the smallest time recorded for that lap number.  The search runs in blocks of
+    ``block`` lap numbers per car (see :mod:`pitwall.operators.running`), so one car's
+    endurance race does not land in one task.
     """
     laps = _per_lap(race_laps)
-    same_lap = Window.partitionBy(*CAR, "lap_number")
-    before = Window.partitionBy(*CAR).orderBy("lap_number").rangeBetween(Window.unboundedPreceding, -1)
-    with_min = laps.withColumn("_min", F.min(T).over(same_lap))
-    return with_min.select(
-        *CAR, "lap_number", T,
-        F.max("lap_number").over(before).alias("prev_lap_number"),
-        F.last("_min").over(before).alias("prev_lap_time"),
-    ).withColumn("delta_sec", F.col(T) - F.col("prev_lap_time"))
+    with_min = laps.withColumn("_min", F.min(T).over(Window.partitionBy(*CAR, "lap_number")))
+    previous = previous_row(with_min.select(*CAR, "lap_number", T, "_min"), CAR, "lap_number", ["_min"],
+                            prefix="prev_", block=block)
+    return previous.select(*CAR, "lap_number", T, F.col("prev_lap_number"),
+                           F.col("prev__min").alias("prev_lap_time")
+                           ).withColumn("delta_sec", F.col(T) - F.col("prev_lap_time"))
 
 
-def _stints(race_laps: DataFrame) -> DataFrame:
+def _stints(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per (session, car, lap number): row count, exact and double sums of lap time, and
     the stint (1 + pit-out lap numbers above 1 up to this lap)."""
     per_number = _per_lap(race_laps).groupBy(*CAR, "lap_number").agg(
@@ -141,11 +143,11 @@ def _stints(race_laps: DataFrame) -> DataFrame:
         F.sum(T).alias("_fsum"),
         any_flag((F.col("is_pit_lap") == 1) & (F.col("lap_number") > 1)).alias("_out"),
     )
-    running = Window.partitionBy(*CAR).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, 0)
-    return per_number.withColumn("stint", (F.lit(1) + F.sum("_out").over(running)).cast("int"))
+    staged = running_sum(per_number, CAR, "lap_number", {"_outs": "_out"}, block=block)
+    return staged.withColumn("stint", (F.lit(1) + F.col("_outs")).cast("int")).drop("_outs")
 
 
-def tyre_degradation(race_laps: DataFrame) -> DataFrame:
+def tyre_degradation(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per stint of a car's race: the least-squares slope of lap time over lap number
     (seconds lost per lap), over every lap row of the stint; NULL below two lap numbers.
 
@@ -153,7 +155,7 @@ def tyre_degradation(race_laps: DataFrame) -> DataFrame:
     the per-lap table without revisiting the laps.
     """
     x = F.col("lap_number").cast("double")
-    stints = _stints(race_laps).groupBy(*CAR, "stint").agg(
+    stints = _stints(race_laps, block).groupBy(*CAR, "stint").agg(
         F.count(F.lit(1)).alias("laps"),
         F.sum("_rows").alias("_n"),
         F.sum(x * F.col("_rows")).alias("_sx"),
@@ -166,9 +168,9 @@ def tyre_degradation(race_laps: DataFrame) -> DataFrame:
     return stints.select(*CAR, "stint", "laps", slope.alias("degradation_sec_per_lap"))
 
 
-def stint_summary(race_laps: DataFrame) -> DataFrame:
+def stint_summary(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Stints between pit stops per car and race: first and last lap, laps, mean pace."""
-    staged = _stints(race_laps)
+    staged = _stints(race_laps, block)
     return staged.groupBy(*CAR, "stint").agg(
         F.min("lap_number").alias("first_lap"),
         F.max("lap_number").alias("last_lap"),
@@ -359,7 +361,7 @@ def sector_leaders(race_laps: DataFrame) -> DataFrame:
                     "best_sector_sec", (F.col("_next") - F.col("best_sector_sec")).alias("margin_sec")))
 
 
-def race_gap_chart(race_laps: DataFrame) -> DataFrame:
+def race_gap_chart(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per race session, lap number and car: cumulative time over the car's valid laps up
     to that lap, the gap to the smallest cumulative time at that lap, and the position.
 
@@ -368,8 +370,7 @@ def race_gap_chart(race_laps: DataFrame) -> DataFrame:
     summed exactly (as decimals), so equal totals tie exactly and break by car number.
     """
     per_lap = _per_lap(race_laps).groupBy(*CAR, "lap_number").agg(F.min(T).alias("_t"))
-    upto = Window.partitionBy(*CAR).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = per_lap.withColumn("_cum", F.sum(F.col("_t").cast("decimal(18,6)")).over(upto))
+    cumulative = running_sum(per_lap, CAR, "lap_number", {"_cum": F.col("_t").cast("decimal(18,6)")}, block=block)
     at_lap = Window.partitionBy("session_key", "lap_number")
     order = Window.partitionBy("session_key", "lap_number").orderBy("_cum", "driver_number")
     return cumulative.select(

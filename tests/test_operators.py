@@ -172,3 +172,41 @@ def test_pace_model_matches_exact_least_squares(spark, sf001):
     for k, v in exact.items():
         assert abs(got[k][0] - v) < 1e-4, (k, got[k], v)
     assert sum(v[1] for v in got.values()) == laps.count()
+
+
+def _running_rows(spark):
+    """Keys with gaps and repeats in the order column, NULL values and NULL orders."""
+    rng = random.Random(7)
+    rows = []
+    for k in range(4):
+        for o in rng.sample(range(0, 90), 50):
+            rows.append((k, o, None if rng.random() < 0.15 else rng.randint(-5, 9)))
+    rows += [(1, 5, None), (1, 5, 4), (2, 7, 3), (2, 7, 3), (3, None, 8), (None, 4, 1), (None, 9, None)]
+    return spark.createDataFrame(rows, "k int, o long, v int")
+
+
+def test_running_sum_equals_plain_window_at_any_block(spark):
+    from pyspark.sql import Window
+
+    from pitwall.operators.running import running_sum
+    df = _running_rows(spark)
+    upto = Window.partitionBy("k").orderBy("o").rangeBetween(Window.unboundedPreceding, 0)
+    want = collections.Counter(tuple(r) for r in df.filter(F.col("o").isNotNull())
+                               .select("k", "o", "v", F.sum("v").over(upto).alias("s")).collect())
+    for block in (1, 3, 16, 1024):
+        got = running_sum(df, ["k"], "o", {"s": "v"}, block=block).select("k", "o", "v", "s")
+        assert collections.Counter(tuple(r) for r in got.collect()) == want, block
+
+
+def test_previous_row_equals_plain_window_at_any_block(spark):
+    from pyspark.sql import Window
+
+    from pitwall.operators.running import previous_row
+    df = _running_rows(spark)
+    before = Window.partitionBy("k").orderBy("o").rangeBetween(Window.unboundedPreceding, -1)
+    packed = F.max(F.struct("o", "v")).over(before)
+    want = collections.Counter(tuple(r) for r in df.filter(F.col("o").isNotNull()).select(
+        "k", "o", "v", packed["o"].alias("prev_o"), packed["v"].alias("prev_v")).collect())
+    for block in (1, 2, 16, 1024):
+        got = previous_row(df, ["k"], "o", ["v"], block=block).select("k", "o", "v", "prev_o", "prev_v")
+        assert collections.Counter(tuple(r) for r in got.collect()) == want, block

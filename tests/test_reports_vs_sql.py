@@ -82,3 +82,11 @@ CASES = {
 def test_report_matches_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     assert_same_rows(getattr(reports, name)(spark, folder), folder, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["lap_deltas", "stint_summary", "tyre_degradation", "race_gap_chart"])
+def test_blocked_running_reports_match_sql_with_small_blocks(spark, sf001, name):
+    """Blocks of a few lap numbers force every car's laps across many blocks."""
+    from pitwall.plans import pace
+    race = reports.Layers.of(spark, sf001).race_laps
+    assert_same_rows(getattr(pace, name)(race, block=4), sf001, CASES[name])
