@@ -8,12 +8,15 @@ window by a time bucket instead:
 2. Time is cut into buckets of ``bucket_seconds``.  For every (key, bucket) that has
    left rows, the *carry-in* is the latest right row of an earlier bucket; it is found
    with a window over the small per-(key, bucket) table.
-3. Left rows, the right rows of their bucket and the carry-in are ordered by time inside
-   one (key, bucket) group; the last right row seen is the match.  A right row at the
-   same instant as a left row counts (``at or before``).
-
-Groups hold one bucket of one key, so their size is bounded by the arrival rate of rows,
-not by how many rows a key has in total.
+3. The right rows of a bucket and its carry-in become intervals, each valid until the
+   next one (a window over one bucket's right rows).  Left rows join the interval of
+   their bucket that holds their time: an equality join on (key, bucket) with a range
+   condition.  A right row at the same instant as a left row counts (``at or before``).
+
+No window ever holds left rows, and a window over right rows holds one bucket of one
+key.  However many left rows a (key, bucket) holds, they are the streamed side of a
+join against at most a bucket's worth of intervals, which adaptive execution splits
+when the partition is skewed.
 """
 
 from __future__ import annotations
@@ -64,19 +67,21 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
              .filter((F.col("_kind") == 0) & F.col("_carry").isNotNull())
              .select(*by, "_b", F.col("_carry").alias("_r")))
 
-    # Inside each (key, bucket): readings sort before left rows at the same instant.
-    null_left = F.lit(None).cast(timed.schema["_l"].dataType)
-    events = (timed.select(*by, "_b", F.col("_t"), F.lit(1).alias("_kind"), "_l",
-                           F.lit(None).cast(readings.schema["_r"].dataType).alias("_r"))
-              .unionByName(readings.select(*by, "_b", F.col(f"_r.{right_time}").alias("_t"), F.lit(0).alias("_kind"),
-                                           null_left.alias("_l"), "_r"))
-              .unionByName(carry.select(*by, "_b", F.col(f"_r.{right_time}").alias("_t"), F.lit(0).alias("_kind"),
-                                        null_left.alias("_l"), "_r")))
-    seen = Window.partitionBy(*by, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    matched = (events.withColumn("_m", F.last("_r", ignorenulls=True).over(seen))
-               .filter(F.col("_kind") == 1)
-               .select(*[F.col(f"_l.{c}").alias(c) for c in left_cols],
-                       *[F.col(f"_m.{c}").alias(c) for c in carried]))
-    untimed = left.filter(F.col(left_time).isNull()).select(
-        *left_cols, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in carried])
-    return matched.unionByName(untimed)
+    # Intervals per (key, bucket): each reading of the bucket and the carry-in, each valid
+    # until the next one.  A bucket holds at most its own readings plus one interval.
+    spans = readings.select(*by, "_b", "_r").unionByName(carry.select(*by, "_b", "_r"))
+    following = Window.partitionBy(*by, "_b").orderBy(F.col(f"_r.{right_time}"))
+    spans = spans.select(*[F.col(k).alias(f"_s_{k}") for k in by], F.col("_b").alias("_sb"), "_r",
+                         F.lead(F.col(f"_r.{right_time}")).over(following).alias("_until"))
+
+    # Every left row (NULL times included) meets the interval of its bucket that holds its
+    # time: an equi-join on (key, bucket) with a range condition, whose skewed partitions
+    # adaptive execution can split, unlike a window over the bucket.
+    rows = lefts.withColumn("_b", _bucket("_t", bucket_seconds))
+    start = F.col(f"_r.{right_time}")
+    cond = ([rows[k].eqNullSafe(spans[f"_s_{k}"]) for k in by]
+            + [rows["_b"] == spans["_sb"], rows["_t"] >= start,
+               spans["_until"].isNull() | (rows["_t"] < spans["_until"])])
+    matched = rows.join(spans, on=cond, how="left")
+    return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left_cols],
+                          *[F.col(f"_r.{c}").alias(c) for c in carried])

@@ -57,6 +57,9 @@ def test_asof_join_matches_brute_force(spark):
             t = T0 + dt.timedelta(seconds=rng.randint(-1800, 4 * 3600))
             rights.append((key, t, float(rng.randint(0, 3)), rng.choice([None, 1, 2])))
     lefts.append((1, 999, None))
+    # A left row at the very instant of readings, and a NULL key on both sides.
+    lefts += [(2, 998, T0), (None, 997, T0 + dt.timedelta(hours=2)), (None, 996, T0 - dt.timedelta(hours=1))]
+    rights += [(None, T0, 5.0, 1)]
     # Two readings at one instant: the smaller value wins, NULL last.
     rights += [(2, T0, None, 9), (2, T0, 1.5, 8), (2, T0, 1.5, None)]
     left = spark.createDataFrame(lefts, "k int, id int, t timestamp")
