@@ -6,6 +6,9 @@ counts the rows of each sorted partition, and offsets each partition by the rows
 it.  The offsets table has one row per partition, so its size is bounded by the
 partition count, never by the data.
 
+:func:`row_number_within` numbers the rows of each group the same way, so that one
+group holding most rows is still sorted by many tasks.
+
 :func:`top_k_per_group` relies on Spark's window group limit: the filter on
 ``row_number() <= k`` is applied per map task before the shuffle, so at most k rows per
 group and task are moved, however large a group is.
@@ -38,6 +41,24 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
     )
 
 
+def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                      name: str = "position") -> DataFrame:
+    """Add ``name`` = 1..n inside each group of ``group`` in ``order`` (a total order
+    gives a unique numbering), without a window over a whole group.
+
+    Rows are numbered over (group, order) by :func:`global_row_number`, so a large group
+    is spread over many sorted partitions; each group then subtracts its first number,
+    taken from a map-side-combined aggregation with one row per group.
+    """
+    numbered = global_row_number(df, [*[F.col(g).asc_nulls_last() for g in group], *order], "_n")
+    firsts = numbered.groupBy(*group).agg(F.min("_n").alias("_first"))
+    firsts = firsts.select(*[F.col(g).alias(f"_g_{g}") for g in group], "_first")
+    cond = [numbered[g].eqNullSafe(firsts[f"_g_{g}"]) for g in group]
+    return (numbered.join(firsts, on=cond)
+            .withColumn(name, (F.col("_n") - F.col("_first") + 1).cast("int"))
+            .drop("_n", "_first", *[f"_g_{g}" for g in group]))
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     name: str = "position") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in ``name``."""

@@ -379,6 +379,18 @@ def race_gap_chart(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFram
         F.row_number().over(order).cast("int").alias("position"))
 
 
+def position_changes(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per race lap, the cars whose running position (from :func:`race_gap_chart`)
+    differs from their position at their previous lap: the previous lap number and
+    position, the new position and the places gained (negative when places were lost).
+    A car's first lap, and laps where its position holds, have no row."""
+    chart = race_gap_chart(race_laps, block).select(*CAR, "lap_number", "position")
+    previous = previous_row(chart, CAR, "lap_number", ["position"], prefix="prev_", block=block)
+    changed = previous.filter(F.col("prev_position").isNotNull() & (F.col("prev_position") != F.col("position")))
+    return changed.select("session_key", "lap_number", "driver_number", "prev_lap_number", "prev_position",
+                          "position", (F.col("prev_position") - F.col("position")).alias("places_gained"))
+
+
 def pit_stop_time_loss(pit_stops: DataFrame, race_laps: DataFrame) -> DataFrame:
     """Time lost to each pit stop of a race: in-lap plus out-lap against twice the car's
     median race lap.

@@ -193,7 +193,7 @@ SELECT a.session_key, CAST(a.sector AS INTEGER) AS sector, a.driver_number, a.dr
 FROM ranked a LEFT JOIN ranked b ON a.session_key = b.session_key AND a.sector = b.sector AND b.rk = 2
 WHERE a.rk = 1""", "race_laps")
 
-RACE_GAP_CHART_SQL = o.with_ctes(f"""
+RACE_GAP_CHART_BODY = f"""
 WITH per_lap AS (SELECT session_key, driver_number, lap_number, min({T}) AS t FROM race_laps
                  WHERE lap_number IS NOT NULL GROUP BY session_key, driver_number, lap_number),
 cum AS (SELECT a.session_key, a.lap_number, a.driver_number,
@@ -204,7 +204,18 @@ SELECT session_key, lap_number, driver_number, CAST(cum AS DOUBLE) AS cumulative
        CAST(cum - min(cum) OVER (PARTITION BY session_key, lap_number) AS DOUBLE) AS gap_to_leader_sec,
        CAST(row_number() OVER (PARTITION BY session_key, lap_number ORDER BY cum, driver_number)
             AS INTEGER) AS position
-FROM cum""", "race_laps")
+FROM cum"""
+
+RACE_GAP_CHART_SQL = o.with_ctes(RACE_GAP_CHART_BODY, "race_laps")
+o.cte("race_gap_chart", RACE_GAP_CHART_BODY, ("race_laps",))
+
+POSITION_CHANGES_SQL = o.with_ctes("""
+SELECT session_key, lap_number, driver_number, prev_lap_number, prev_position, position,
+       prev_position - position AS places_gained
+FROM (SELECT session_key, lap_number, driver_number, position,
+             lag(lap_number) OVER w AS prev_lap_number, lag(position) OVER w AS prev_position
+      FROM race_gap_chart WINDOW w AS (PARTITION BY session_key, driver_number ORDER BY lap_number))
+WHERE prev_position IS NOT NULL AND prev_position <> position""", "race_gap_chart")
 
 PIT_STOP_TIME_LOSS_SQL = o.with_ctes(f"""
 WITH l AS (SELECT * FROM race_laps WHERE lap_number IS NOT NULL),

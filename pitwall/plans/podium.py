@@ -25,9 +25,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions import any_flag
 from pitwall.plans.silver import RACE
 from pitwall.session import ensure_checkpoint_dir
 
+SPRINT = "Sprint"
 FEATURES = ("quali_rank", "practice_rank", "prior_avg_position", "prior_podiums", "prior_races",
             "team_prior_avg_position", "field_size")
 
@@ -43,7 +45,8 @@ def race_results(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFram
         F.min("driver_name").alias("driver_name"), F.min("team_name").alias("team_name"))
     order = Window.partitionBy("session_key").orderBy(F.desc("laps_completed"), "race_time", "driver_number")
     starts = silver_sessions.groupBy("session_key").agg(
-        F.min("date_start").alias("race_start"), F.min("meeting_key").alias("meeting_key"), F.min("year").alias("year"))
+        F.min("date_start").alias("race_start"), F.min("meeting_key").alias("meeting_key"), F.min("year").alias("year"),
+        any_flag(F.col("session_name") == SPRINT).alias("is_sprint"))
     return (per_car.withColumn("position", F.row_number().over(order))
             .withColumn("field_size", F.count(F.lit(1)).over(Window.partitionBy("session_key")))
             .join(starts, on="session_key"))

@@ -2,7 +2,7 @@
 
 from pitwall.plans import oracle as o
 
-RACE_RESULTS_SQL = o.with_ctes("""
+RACE_RESULTS_BODY = """
 WITH per_lap AS (SELECT session_key, driver_number, lap_number, min(lap_time_seconds) AS t,
                         min(driver_name) AS driver_name, min(team_name) AS team_name
                  FROM silver_laps WHERE session_type = 'Race' AND lap_number IS NOT NULL
@@ -17,7 +17,9 @@ SELECT c.session_key, s.meeting_key, s.year, c.driver_number, c.driver_name, c.t
                                c.driver_number) AS INTEGER) AS position,
        c.laps_completed, c.race_time,
        CAST(count(*) OVER (PARTITION BY c.session_key) AS INTEGER) AS field_size
-FROM per_car c JOIN starts s ON c.session_key = s.session_key""", "silver_laps", "silver_sessions")
+FROM per_car c JOIN starts s ON c.session_key = s.session_key"""
+
+RACE_RESULTS_SQL = o.with_ctes(RACE_RESULTS_BODY, "silver_laps", "silver_sessions")
 
 QUALIFYING_GRID_SQL = o.with_ctes("""
 SELECT meeting_key, driver_number, driver_name, team_name, best_lap_sec,

@@ -419,3 +419,20 @@ def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
 def tyre_degradation(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import pace
     return pace.tyre_degradation(Layers.of(spark, folder).race_laps)
+
+
+def position_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.position_changes(Layers.of(spark, folder).race_laps)
+
+
+def championship_standings(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import standings
+    layers = Layers.of(spark, folder)
+    return standings.driver_standings(layers.silver_laps, layers.silver_sessions)
+
+
+def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import standings
+    layers = Layers.of(spark, folder)
+    return standings.constructor_standings(layers.silver_laps, layers.silver_sessions)

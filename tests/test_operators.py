@@ -213,3 +213,19 @@ def test_previous_row_equals_plain_window_at_any_block(spark):
     for block in (1, 2, 16, 1024):
         got = previous_row(df, ["k"], "o", ["v"], block=block).select("k", "o", "v", "prev_o", "prev_v")
         assert collections.Counter(tuple(r) for r in got.collect()) == want, block
+
+
+def test_row_number_within_equals_a_window_per_group(spark):
+    from pyspark.sql import Window
+
+    from pitwall.operators.ranking import row_number_within
+    rng = random.Random(3)
+    # One group holds most rows, one group key is NULL; points repeat, names break ties.
+    rows = [(2024 if rng.random() < 0.8 else rng.choice([2023, 2025, None]), rng.randint(0, 30), f"d{i}")
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "year int, points int, name string").repartition(5)
+    order = [F.desc("points"), F.col("name").asc_nulls_last()]
+    got = collections.Counter(tuple(r) for r in row_number_within(df, ["year"], order, "pos").collect())
+    w = Window.partitionBy("year").orderBy(*order)
+    want = collections.Counter(tuple(r) for r in df.withColumn("pos", F.row_number().over(w)).collect())
+    assert got == want

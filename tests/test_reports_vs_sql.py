@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall import reports
-from pitwall.plans import gold_sql, ingest_sql, pace_sql, podium_sql, quality_sql, silver_sql, views_sql
+from pitwall.plans import gold_sql, ingest_sql, pace_sql, podium_sql, quality_sql, silver_sql, standings_sql, views_sql
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -74,6 +74,9 @@ CASES = {
     "tyre_degradation": pace_sql.TYRE_DEGRADATION_SQL,
     "race_results": podium_sql.RACE_RESULTS_SQL,
     "qualifying_grid": podium_sql.QUALIFYING_GRID_SQL,
+    "position_changes": pace_sql.POSITION_CHANGES_SQL,
+    "championship_standings": standings_sql.DRIVER_STANDINGS_SQL,
+    "constructor_standings": standings_sql.CONSTRUCTOR_STANDINGS_SQL,
 }
 
 
@@ -84,7 +87,8 @@ def test_report_matches_sql(spark, request, name, tables):
     assert_same_rows(getattr(reports, name)(spark, folder), folder, CASES[name])
 
 
-@pytest.mark.parametrize("name", ["lap_deltas", "stint_summary", "tyre_degradation", "race_gap_chart"])
+@pytest.mark.parametrize("name", ["lap_deltas", "stint_summary", "tyre_degradation", "race_gap_chart",
+                                  "position_changes"])
 def test_blocked_running_reports_match_sql_with_small_blocks(spark, sf001, name):
     """Blocks of a few lap numbers force every car's laps across many blocks."""
     from pitwall.plans import pace
