@@ -391,6 +391,27 @@ def position_changes(race_laps: DataFrame, block: int = DEFAULT_BLOCK) -> DataFr
                           "position", (F.col("prev_position") - F.col("position")).alias("places_gained"))
 
 
+def neutralised_laps(race_laps: DataFrame, slow_factor: float = 1.1) -> DataFrame:
+    """Per race session and lap number: the cars with a time at that lap, the field's
+    exact median time there, the session's exact median lap time, their ratio, and
+    whether the lap ran neutralised (safety car, virtual safety car, red-flag restart):
+    a field median at least ``slow_factor`` times the session median.
+
+    Medians are robust to the few cars on an in- or out-lap at any lap.  Lap 1 is never
+    flagged, since a standing start makes it slow by nature.  Both medians run over
+    (value, frequency) pairs, so neither grows with the laps of one session.
+    """
+    laps = _per_lap(race_laps)
+    per_lap = laps.groupBy("session_key", "lap_number").agg(F.count_distinct("driver_number").alias("cars"))
+    lap_medians = exact_percentiles(laps, ["session_key", "lap_number"], T, [0.5], ["field_median_sec"]).drop("n")
+    session_medians = exact_percentiles(laps, ["session_key"], T, [0.5], ["session_median_sec"]).drop("n")
+    ratio = F.col("field_median_sec") / F.col("session_median_sec")
+    return (per_lap.join(lap_medians, on=["session_key", "lap_number"]).join(session_medians, on="session_key")
+            .select("session_key", "lap_number", "cars", "field_median_sec", "session_median_sec",
+                    ratio.alias("pace_ratio"),
+                    ((F.col("lap_number") > 1) & (ratio >= F.lit(slow_factor))).alias("neutralised")))
+
+
 def pit_stop_time_loss(pit_stops: DataFrame, race_laps: DataFrame) -> DataFrame:
     """Time lost to each pit stop of a race: in-lap plus out-lap against twice the car's
     median race lap.

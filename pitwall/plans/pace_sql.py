@@ -242,3 +242,15 @@ st AS (SELECT l.*, CAST(1 + (SELECT count(*) FROM outs x WHERE x.session_key = l
 SELECT session_key, driver_number, stint, count(DISTINCT lap_number) AS laps,
        CASE WHEN count(DISTINCT lap_number) > 1 THEN regr_slope({T}, lap_number) END AS degradation_sec_per_lap
 FROM st GROUP BY session_key, driver_number, stint""", "race_laps")
+
+NEUTRALISED_LAPS_SQL = o.with_ctes(f"""
+WITH l AS (SELECT * FROM race_laps WHERE lap_number IS NOT NULL),
+per_lap AS (SELECT session_key, lap_number, count(DISTINCT driver_number) AS cars,
+                   quantile_cont({T}, 0.5) AS field_median_sec
+            FROM l GROUP BY session_key, lap_number),
+per_session AS (SELECT session_key, quantile_cont({T}, 0.5) AS session_median_sec FROM l GROUP BY session_key)
+SELECT p.session_key, p.lap_number, p.cars, p.field_median_sec, s.session_median_sec,
+       p.field_median_sec / s.session_median_sec AS pace_ratio,
+       (p.lap_number > 1 AND p.field_median_sec / s.session_median_sec >= 1.1) AS neutralised
+FROM per_lap p JOIN per_session s ON p.session_key = s.session_key
+WHERE p.field_median_sec IS NOT NULL""", "race_laps")

@@ -436,3 +436,8 @@ def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import standings
     layers = Layers.of(spark, folder)
     return standings.constructor_standings(layers.silver_laps, layers.silver_sessions)
+
+
+def neutralised_laps(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import pace
+    return pace.neutralised_laps(Layers.of(spark, folder).race_laps)

@@ -75,6 +75,7 @@ CASES = {
     "race_results": podium_sql.RACE_RESULTS_SQL,
     "qualifying_grid": podium_sql.QUALIFYING_GRID_SQL,
     "position_changes": pace_sql.POSITION_CHANGES_SQL,
+    "neutralised_laps": pace_sql.NEUTRALISED_LAPS_SQL,
     "championship_standings": standings_sql.DRIVER_STANDINGS_SQL,
     "constructor_standings": standings_sql.CONSTRUCTOR_STANDINGS_SQL,
 }
