@@ -5,9 +5,11 @@ col)), so laps are aggregated once and the solver works on a table of cells, who
 size is the number of distinct (row, col) pairs, not the number of laps.
 
 The normal equations are solved by conjugate gradients with a diagonal (Jacobi)
-preconditioner.  One iteration is a pair of joins between the cells and the current
-search direction, a few aggregations, and a checkpoint; the scalars of each group
-(season) are tiny tables.  The system is singular by one degree of freedom per
+preconditioner.  One iteration is a join of the cell edges (each cell once from its row
+to its column and once back) with the current search direction, one aggregation and a
+join back to the nodes, persisted and checkpointed (locally, a longer lineage between
+checkpoints costs more in planning than the checkpoint writes it saves); the scalars
+of each group (season) are tiny tables.  The system is singular by one degree of freedom per
 connected component (a + c, b - c); starting from zero, CG converges to a solution,
 which is then normalised so that the unweighted mean of ``b`` is 0 in every component.
 """
@@ -20,18 +22,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.components import bipartite_components
-from pitwall.session import ensure_checkpoint_dir
-
-
-def _apply(cells: DataFrame, nodes: DataFrame, group: list[str], src: str = "p", dst: str = "q") -> DataFrame:
-    """nodes with ``dst`` = A ``src`` for the normal-equation matrix A of the cells."""
-    p_col = nodes.filter(F.col("kind") == "b").select(*group, F.col("name").alias("_col"), F.col(src).alias("_p"))
-    p_row = nodes.filter(F.col("kind") == "a").select(*group, F.col("name").alias("_row"), F.col(src).alias("_p"))
-    off_row = (cells.join(p_col, on=[*group, "_col"]).groupBy(*group, "_row").agg(F.sum(F.col("_n") * F.col("_p")).alias("_off"))
-               .select(*group, F.lit("a").alias("kind"), F.col("_row").alias("name"), "_off"))
-    off_col = (cells.join(p_row, on=[*group, "_row"]).groupBy(*group, "_col").agg(F.sum(F.col("_n") * F.col("_p")).alias("_off"))
-               .select(*group, F.lit("b").alias("kind"), F.col("_col").alias("name"), "_off"))
-    return (nodes.join(off_row.unionByName(off_col), on=[*group, "kind", "name"], how="left")
+from pitwall.session import Rounds, ensure_checkpoint_dir
+
+
+def _incidence(cells: DataFrame, group: list[str]) -> DataFrame:
+    """Each cell as two directed edges between its row node and its column node, with
+    the cell count as weight: ``A p`` is then one join and one aggregation."""
+    to_row = cells.select(*group, F.lit("b").alias("kind"), F.col("_col").alias("name"),
+                          F.lit("a").alias("_tkind"), F.col("_row").alias("_target"), "_n")
+    to_col = cells.select(*group, F.lit("a").alias("kind"), F.col("_row").alias("name"),
+                          F.lit("b").alias("_tkind"), F.col("_col").alias("_target"), "_n")
+    return to_row.unionByName(to_col)
+
+
+def _apply(edges: DataFrame, nodes: DataFrame, group: list[str], src: str = "p", dst: str = "q") -> DataFrame:
+    """nodes with ``dst`` = A ``src`` for the normal-equation matrix A: the node's own
+    count times its value plus the count-weighted values of its neighbours."""
+    values = nodes.select(*group, "kind", "name", F.col(src).alias("_p"))
+    off = (edges.join(values, on=[*group, "kind", "name"])
+           .groupBy(*group, "_tkind", "_target").agg(F.sum(F.col("_n") * F.col("_p")).alias("_off"))
+           .select(*group, F.col("_tkind").alias("kind"), F.col("_target").alias("name"), "_off"))
+    return (nodes.join(off, on=[*group, "kind", "name"], how="left")
             .withColumn(dst, F.col("m") * F.col(src) + F.coalesce("_off", F.lit(0.0))).drop("_off"))
 
 
@@ -47,12 +58,16 @@ def _per_group(values: dict, group_col: str, default: float = 0.0) -> Column:
 
 
 def fit_additive(cells: DataFrame, group: str, row: str, col: str, count: str, total: str,
-                 tol: float = 1e-10, max_iter: int = 500) -> tuple[DataFrame, DataFrame]:
+                 tol: float = 1e-10, max_iter: int = 500,
+                 checkpoint_every: int = 1) -> tuple[DataFrame, DataFrame]:
     """Least-squares effects a[row] and b[col] per ``group`` from cell counts and sums.
 
     Returns (row effects ``[group, row, "effect"]``, column effects
     ``[group, col, "effect", "component"]``), with mean(b) = 0 in each component.
     Per iteration the driver receives one scalar per group (a season), never data.
+    The node table is persisted every iteration and checkpointed every
+    ``checkpoint_every`` iterations, each one by default (see
+    :class:`pitwall.session.Rounds`).
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
@@ -71,7 +86,9 @@ def fit_additive(cells: DataFrame, group: str, row: str, col: str, count: str, t
     start = rows.unionByName(cols).select(
         *g, "kind", "name", "m", F.lit(0.0).alias("x"), F.col("rhs").alias("r"),
         (F.col("rhs") / F.col("m")).alias("u"), F.lit(0.0).alias("p"), F.lit(0.0).alias("s"))
-    nodes = _apply(cells, start.persist().checkpoint(), g, "u", "w").persist().checkpoint()
+    edges = _incidence(cells, g).persist().checkpoint()
+    rounds = Rounds(spark, checkpoint_every)
+    nodes = rounds.keep(_apply(edges, start, g, "u", "w"))
 
     def reductions(df: DataFrame) -> dict:
         aggs = (F.sum(F.col("r") * F.col("u")), F.sum(F.col("w") * F.col("u")),
@@ -97,9 +114,7 @@ def fit_additive(cells: DataFrame, group: str, row: str, col: str, count: str, t
                    .withColumn("r", F.col("r") - F.col("_a") * F.col("s"))
                    .withColumn("u", F.col("r") / F.col("m"))
                    .drop("_a", "_b", "w"))
-        previous = nodes
-        nodes = _apply(cells, stepped, g, "u", "w").persist().checkpoint()
-        previous.unpersist()
+        nodes = rounds.keep(_apply(edges, stepped, g, "u", "w"))
         stats = reductions(nodes)
         for k, (g_new, delta, worst) in stats.items():
             if k in done:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: instants are compared in UTC, adaptive execution may
 # re-plan joins and split skewed partitions (one race can hold a large share of laps).
@@ -56,3 +56,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+class Rounds:
+    """The frames of an iterative job, one per round.
+
+    Each frame is persisted; every ``every`` frames one is also checkpointed to the
+    shared folder, which cuts the lineage, so a lost executor recomputes at most
+    ``every`` rounds.  Frames older than the last checkpoint are then released.
+    """
+
+    def __init__(self, spark: SparkSession, every: int = 4):
+        if every < 1:
+            raise ValueError("every must be at least 1")
+        ensure_checkpoint_dir(spark)
+        self.every = every
+        self.kept = 0
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        self.held.append(df)
+        self.kept += 1
+        if self.kept % self.every:
+            return df
+        # Eager: computes the persisted frame (from the frames held) and writes it.
+        cut = df.checkpoint()
+        for old in self.held[:-1]:
+            old.unpersist()
+        self.held = [df]
+        return cut
