@@ -64,6 +64,19 @@ def qualifying_grid(silver_laps: DataFrame, session_type: str = "Qualifying") ->
                        F.row_number().over(w).cast("int").alias("grid_position"))
 
 
+def grid_to_finish(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFrame:
+    """Per race session and car: its grid position (rank of its best lap in the
+    meeting's qualifying sessions, see :func:`qualifying_grid`), its finishing position
+    and the places gained from grid to flag (negative when lost).  Cars that set no
+    qualifying lap have a NULL grid position and gain."""
+    results = race_results(silver_laps, silver_sessions)
+    grid = qualifying_grid(silver_laps).select("meeting_key", "driver_number", "grid_position")
+    joined = results.join(grid, on=["meeting_key", "driver_number"], how="left")
+    return joined.select("session_key", "meeting_key", "year", "driver_number", "driver_name", "team_name",
+                         "grid_position", F.col("position").cast("int").alias("finish_position"),
+                         (F.col("grid_position") - F.col("position")).cast("int").alias("places_gained"))
+
+
 def _session_ranks(silver_laps: DataFrame, session_type: str, name: str) -> DataFrame:
     """Rank of each car's best lap among the cars of its meeting's sessions of a type."""
     grid = qualifying_grid(silver_laps, session_type)

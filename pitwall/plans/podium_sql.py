@@ -21,10 +21,19 @@ FROM per_car c JOIN starts s ON c.session_key = s.session_key"""
 
 RACE_RESULTS_SQL = o.with_ctes(RACE_RESULTS_BODY, "silver_laps", "silver_sessions")
 
-QUALIFYING_GRID_SQL = o.with_ctes("""
+QUALIFYING_GRID_BODY = """
 SELECT meeting_key, driver_number, driver_name, team_name, best_lap_sec,
        CAST(row_number() OVER (PARTITION BY meeting_key ORDER BY best_lap_sec, driver_number) AS INTEGER)
          AS grid_position
 FROM (SELECT meeting_key, driver_number, min(lap_time_seconds) AS best_lap_sec, min(driver_name) AS driver_name,
              min(team_name) AS team_name
-      FROM silver_laps WHERE session_type = 'Qualifying' GROUP BY meeting_key, driver_number)""", "silver_laps")
+      FROM silver_laps WHERE session_type = 'Qualifying' GROUP BY meeting_key, driver_number)"""
+
+QUALIFYING_GRID_SQL = o.with_ctes(QUALIFYING_GRID_BODY, "silver_laps")
+
+GRID_TO_FINISH_SQL = o.with_ctes(f"""
+SELECT r.session_key, r.meeting_key, r.year, r.driver_number, r.driver_name, r.team_name, g.grid_position,
+       r.position AS finish_position, CAST(g.grid_position - r.position AS INTEGER) AS places_gained
+FROM ({RACE_RESULTS_BODY}) r
+LEFT JOIN ({QUALIFYING_GRID_BODY}) g ON r.meeting_key = g.meeting_key AND r.driver_number = g.driver_number""",
+                                 "silver_laps", "silver_sessions")

@@ -441,3 +441,9 @@ def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
 def neutralised_laps(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import pace
     return pace.neutralised_laps(Layers.of(spark, folder).race_laps)
+
+
+def grid_to_finish(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import podium
+    layers = Layers.of(spark, folder)
+    return podium.grid_to_finish(layers.silver_laps, layers.silver_sessions)

@@ -76,6 +76,7 @@ CASES = {
     "qualifying_grid": podium_sql.QUALIFYING_GRID_SQL,
     "position_changes": pace_sql.POSITION_CHANGES_SQL,
     "neutralised_laps": pace_sql.NEUTRALISED_LAPS_SQL,
+    "grid_to_finish": podium_sql.GRID_TO_FINISH_SQL,
     "championship_standings": standings_sql.DRIVER_STANDINGS_SQL,
     "constructor_standings": standings_sql.CONSTRUCTOR_STANDINGS_SQL,
 }
