@@ -4,6 +4,7 @@ plan evaluates Python or pairs rows without a key."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,32 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 def test_plans_stay_in_the_jvm_and_join_on_keys(spark, sf0001, name):
     plan = getattr(reports, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+PER_CAR_RUNNING = ["lap_deltas", "stint_summary", "tyre_degradation", "race_gap_chart", "position_changes"]
+
+
+def _windows(plan: str) -> list[tuple[set[str], str]]:
+    """(partition columns, order text) of every Window operator in a plan's text."""
+    found = []
+    for line in plan.splitlines():
+        at = line.find("Window [")
+        if at < 0:
+            continue
+        parts = line[at:].split("], [")
+        partition = {re.sub(r"#\d+L?$", "", c.strip()) for c in parts[1].rstrip("]").split(",") if c.strip()}
+        order = parts[2] if len(parts) > 2 else ""
+        found.append((partition, order))
+    return found
+
+
+@pytest.mark.parametrize("name", PER_CAR_RUNNING)
+def test_per_car_windows_only_run_over_block_totals(spark, sf0001, name):
+    """A car's laps are only windowed one block of lap numbers at a time; a window over a
+    whole car is allowed on the table of block totals alone (ordered by block)."""
+    plan = getattr(reports, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    windows = _windows(plan)
+    assert windows
+    for partition, order in windows:
+        if partition == {"session_key", "driver_number"}:
+            assert order.startswith("_blk"), (partition, order)
