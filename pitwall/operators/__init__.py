@@ -1,2 +1,3 @@
 """Table operators built from DataFrame primitives: deterministic pick per key,
-ranking, as-of join, exact percentiles, connected components and additive fits."""
+ranking, blocked running values, as-of join, exact percentiles, connected components
+and additive fits."""

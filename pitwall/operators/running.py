@@ -14,8 +14,9 @@ consecutive values instead:
    is shuffled for the join.
 
 A window group holds at most ``block`` order values of one key, whatever the key's size.
-Rows with a NULL order value are left out; callers filter them first where they must
-be kept, so that no second pass over the input is needed.
+Rows with a NULL order value are left out of the result (a running value is undefined
+for them); the callers' inputs already exclude them, so no second pass over the input is
+spent on finding them.
 """
 
 from __future__ import annotations
