@@ -4,8 +4,9 @@ Points come from the finishing positions of :func:`pitwall.plans.podium.race_res
 (laps completed, then total race time) through a points scale, one for Grands Prix and
 one for sprints (race sessions named ``Sprint``).  The default scales are the current
 championship's: 25-18-15-12-10-8-6-4-2-1 for the first ten of a Grand Prix and
-8-7-6-5-4-3-2-1 for the first eight of a sprint.  Bonus points (fastest lap) are not
-awarded, since they depend on rules that changed between seasons.
+8-7-6-5-4-3-2-1 for the first eight of a sprint.  A bonus for the fastest lap of a Grand
+Prix (to its driver, if classified within a given place) is a parameter, off by default,
+since the rules awarding it changed between seasons.
 
 Every series of a season is pooled, as the sessions carry no series column.  Cars
 without a roster entry pool under a NULL driver (and team) name, as in the other season
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import row_number_within
+from pitwall.plans.pace import fastest_lap_per_session
 from pitwall.plans.podium import race_results
+from pitwall.plans.silver import race_laps
 
 # Points for finishing positions 1, 2, 3, ... of a Grand Prix and of a sprint.
 RACE_POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
@@ -35,10 +38,22 @@ def _scale(points: Sequence[int]) -> Column:
 
 def scored_results(silver_laps: DataFrame, silver_sessions: DataFrame,
                    race_points: Sequence[int] = RACE_POINTS,
-                   sprint_points: Sequence[int] = SPRINT_POINTS) -> DataFrame:
-    """Race results with the points each car scored."""
+                   sprint_points: Sequence[int] = SPRINT_POINTS,
+                   fastest_lap_points: int = 0, fastest_lap_within: int = 10) -> DataFrame:
+    """Race results with the points each car scored.  With ``fastest_lap_points``, the
+    car that set the fastest lap of a Grand Prix (see
+    :func:`pitwall.plans.pace.fastest_lap_per_session`) scores them on top when it
+    finished within the first ``fastest_lap_within`` places."""
     results = race_results(silver_laps, silver_sessions)
     points = F.when(F.col("is_sprint") == 1, _scale(sprint_points)).otherwise(_scale(race_points))
+    if fastest_lap_points:
+        fastest = fastest_lap_per_session(race_laps(silver_laps)).select(
+            "session_key", F.col("driver_number").alias("_fastest_car"))
+        results = results.join(fastest, on="session_key", how="left")
+        bonus = ((F.col("is_sprint") == 0) & (F.col("driver_number") == F.col("_fastest_car"))
+                 & (F.col("position") <= fastest_lap_within))
+        points = points + F.when(bonus, F.lit(int(fastest_lap_points))).otherwise(F.lit(0))
+        return results.withColumn("points", points.cast("bigint")).drop("_fastest_car")
     return results.withColumn("points", points.cast("bigint"))
 
 
@@ -62,11 +77,13 @@ def _standing(tallies: DataFrame, name: str) -> DataFrame:
 
 def driver_standings(silver_laps: DataFrame, silver_sessions: DataFrame,
                      race_points: Sequence[int] = RACE_POINTS,
-                     sprint_points: Sequence[int] = SPRINT_POINTS) -> DataFrame:
+                     sprint_points: Sequence[int] = SPRINT_POINTS,
+                     fastest_lap_points: int = 0, fastest_lap_within: int = 10) -> DataFrame:
     """Per season and driver: points, Grands Prix and sprints started, Grand Prix wins,
     podiums and best finish, and the championship position (points, then wins, then
     podiums, then name)."""
-    results = scored_results(silver_laps, silver_sessions, race_points, sprint_points)
+    results = scored_results(silver_laps, silver_sessions, race_points, sprint_points,
+                             fastest_lap_points, fastest_lap_within)
     standing = _standing(_tallies(results, ["driver_name"]), "driver_name")
     return standing.select("year", "position", "driver_name", "points", "races", "sprints", "wins", "podiums",
                            "best_finish")
@@ -74,10 +91,12 @@ def driver_standings(silver_laps: DataFrame, silver_sessions: DataFrame,
 
 def constructor_standings(silver_laps: DataFrame, silver_sessions: DataFrame,
                           race_points: Sequence[int] = RACE_POINTS,
-                          sprint_points: Sequence[int] = SPRINT_POINTS) -> DataFrame:
+                          sprint_points: Sequence[int] = SPRINT_POINTS,
+                          fastest_lap_points: int = 0, fastest_lap_within: int = 10) -> DataFrame:
     """Per season and team: the points of all its cars, Grands Prix and sprints entered,
     wins, podiums, best finish, the drivers who scored for it, and the position."""
-    results = scored_results(silver_laps, silver_sessions, race_points, sprint_points)
+    results = scored_results(silver_laps, silver_sessions, race_points, sprint_points,
+                             fastest_lap_points, fastest_lap_within)
     scorers = F.count_distinct(F.when(F.col("points") > 0, F.col("driver_name"))).alias("scoring_drivers")
     standing = _standing(_tallies(results, ["team_name"], scorers), "team_name")
     return standing.select("year", "position", "team_name", "points", "races", "sprints", "wins", "podiums",

@@ -96,3 +96,21 @@ def test_blocked_running_reports_match_sql_with_small_blocks(spark, sf001, name)
     from pitwall.plans import pace
     race = reports.Layers.of(spark, sf001).race_laps
     assert_same_rows(getattr(pace, name)(race, block=4), sf001, CASES[name])
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("kind", ["driver_name", "team_name"])
+def test_standings_with_fastest_lap_bonus_match_sql(spark, request, tables, kind):
+    from pitwall.plans import standings
+    folder = request.getfixturevalue(tables)
+    layers = reports.Layers.of(spark, folder)
+    if kind == "driver_name":
+        df = standings.driver_standings(layers.silver_laps, layers.silver_sessions, fastest_lap_points=1)
+        sql = standings_sql.standings_sql("driver_name", fastest_lap_points=1)
+    else:
+        df = standings.constructor_standings(layers.silver_laps, layers.silver_sessions, fastest_lap_points=1)
+        sql = standings_sql.standings_sql("team_name", standings_sql.SCORING_DRIVERS, fastest_lap_points=1)
+    assert_same_rows(df, folder, sql)
+    plain = standings.driver_standings(layers.silver_laps, layers.silver_sessions)
+    bonus = standings.driver_standings(layers.silver_laps, layers.silver_sessions, fastest_lap_points=1)
+    assert bonus.agg({"points": "sum"}).first()[0] > plain.agg({"points": "sum"}).first()[0]
