@@ -229,3 +229,21 @@ def test_row_number_within_equals_a_window_per_group(spark):
     w = Window.partitionBy("year").orderBy(*order)
     want = collections.Counter(tuple(r) for r in df.withColumn("pos", F.row_number().over(w)).collect())
     assert got == want
+
+
+def test_rounds_checkpoint_every_few_frames_and_release_older_ones(spark):
+    from pitwall.session import Rounds
+    rounds = Rounds(spark, every=2)
+    df = spark.range(50).withColumn("v", F.col("id") * 2)
+    kept = []
+    for step in range(5):
+        df = rounds.keep(df.withColumn("v", F.col("v") + 1))
+        df.count()
+        kept.append(df)
+    assert sorted(r.v for r in df.select("v").collect()) == [2 * i + 5 for i in range(50)]
+    # After the fourth frame was checkpointed, only it and the fifth stay persisted;
+    # the first and third (returned as persisted frames) were released.
+    assert len(rounds.held) == 2
+    assert all(f.storageLevel.useMemory or f.storageLevel.useDisk for f in rounds.held)
+    for released in (kept[0], kept[2]):
+        assert not (released.storageLevel.useMemory or released.storageLevel.useDisk)
