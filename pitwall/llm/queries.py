@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm.exact import exact_duplicates
+from pitwall.llm.language import predicted_languages
 from pitwall.llm.near import near_duplicates
+from pitwall.llm.pieces import default_folder, round_trip
 from pitwall.llm.quality import judged_quality
+from pitwall.llm.secrets import secret_spans
+from pitwall.llm.token_counts import token_counts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +34,23 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on two-word shingles."""
     return near_duplicates(documents(spark, folder), words_each=2)
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """All secrets in every document."""
+    return secret_spans(documents(spark, folder))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again."""
+    return round_trip(documents(spark, folder), f"{default_folder()}/piece_bpe_32k.model")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document."""
+    return predicted_languages(documents(spark, folder))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    return token_counts(documents(spark, folder), f"{default_folder()}/byte_bpe_50k.json")
