@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.llm.exact import exact_duplicates
 from pitwall.llm.language import predicted_languages
 from pitwall.llm.near import near_duplicates
+from pitwall.llm.packing import packed
+from pitwall.llm.passages import passage_digests, without_repeated_passages
 from pitwall.llm.pieces import default_folder, round_trip
 from pitwall.llm.quality import judged_quality
 from pitwall.llm.secrets import secret_spans
 from pitwall.llm.token_counts import token_counts
+from pitwall.llm.warc import archived
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +57,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     return token_counts(documents(spark, folder), f"{default_folder()}/byte_bpe_50k.json")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a WARC archive and read back from it."""
+    return archived(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return passage_digests(without_repeated_passages(documents(spark, folder)))
+
+
+def sequence_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences."""
+    return packed(documents(spark, folder), f"{default_folder()}/word_bpe_49k.json")
