@@ -38,10 +38,10 @@ def star_components(edges: DataFrame) -> DataFrame:
     The component is the smallest node that can be reached.  Loops and repeated edges are
     allowed, edges with a NULL end are ignored; without edges the result is empty.
     """
-    edges = edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = staged(edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
     state = None
     while True:
-        edges = staged(small_star(large_star(edges)), "stars")
+        edges = staged(small_star(staged(large_star(edges), "large-stars")), "small-stars")
         # Unchanged edges are stars: the two steps have no other fixed point.
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == state or not now[0]:

@@ -177,9 +177,9 @@ def _left_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
 
 def _compare_block(threshold: int):
     def links(block: pa.Table) -> pa.Table:
-        asks = np.array(column_values_of(block, "asks"))
-        ids, components = (block[name].to_numpy() for name in ("doc_id", "component"))
-        minima = np.stack([np.frombuffer(m, np.uint32) for m in column_values_of(block, "minima")])
+        asks = block["asks"].to_numpy()
+        ids, components = block["doc_id"].to_numpy(), block["component"].to_numpy().copy()
+        minima = np.stack([np.frombuffer(m, np.uint32) for m in block["minima"].to_pylist()])
         sets: dict[int, np.ndarray] = {}
         members = block["shingles"]
         found = []
@@ -199,10 +199,6 @@ def _compare_block(threshold: int):
     return links
 
 
-def column_values_of(table: pa.Table, name: str) -> list:
-    return table[name].to_pylist()
-
-
 def near_duplicates(docs: DataFrame, words_each: int = 5, threshold: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with its group of near duplicates.
 
