@@ -14,6 +14,7 @@ pieces of its length, and ranks come from counts per partition, never from a glo
 from __future__ import annotations
 
 import heapq
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,35 +37,63 @@ class Capacity(NamedTuple):
     attention: int = 2048 * 2048
 
 
+#: Words of printable Latin characters, which need no normalisation but lower-casing.
+LATIN = re.compile("[!-~\xa1-\xac\xae-\u012f\u0131-\u024f]+")
+LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[^\\W\\d_\xb2\xb3\xb9\xbc-\xbe]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+                         "|(?:[^\\w\\s]|_)+")
+
+
 class WordEncoder:
-    """Token ids of whole texts for tokenizers that drop white space: each distinct word is encoded once."""
+    """Token ids of whole texts for tokenizers that drop white space and mark the ends of words.
+
+    Each distinct word is encoded once.  Latin words, nearly all of most corpora, go through
+    ``tiktoken``, which merges the same vocabulary about ten times as fast; a line end
+    stands for the mark at the end of a word.  All others go through the tokenizer itself.
+    """
 
     WORD_LIMIT = 500_000
 
     def __init__(self, tokenizer_file: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        if self.library.encode("a b", add_special_tokens=False).ids != [
-                i for word in "ab" for i in self.library.encode(word, add_special_tokens=False).ids]:
-            raise ValueError("this tokenizer does not treat words apart")
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        # How byte-level vocabularies write bytes: printable ones as they are, the rest from 256 on.
+        letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+        ranks = {bytes(map(letters.__getitem__, piece.removesuffix("</w>"))) + b"\n" * piece.endswith("</w>"): i
+                 for piece, i in self.library.get_vocab(with_added_tokens=False).items() if piece not in self.special}
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ranks, special_tokens={})
         self.words: dict[bytes, bytes] = {}
+        probe = "It's 12 naïve, well-known words."
+        if self.encode(probe) != self._ids([probe])[0]:
+            raise ValueError("this tokenizer does not treat words apart or splits them in another way")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode()
+            if LATIN.fullmatch(text):
+                parts = "".join([part + "\n" for part in LATIN_PARTS.findall(text.lower())])
+                self.words[word] = np.array(self.merger.encode_ordinary(parts), "<u4").tobytes()
+            else:
+                others.append(word)
+        self.words.update(zip(others, self._ids([word.decode() for word in others])))
+
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         if any(s in text for s in self.special):
             return self._ids([text])[0]
         words = text.encode().split()
         missing = [word for word in set(words) if word not in self.words]
-        if missing:
-            if len(self.words) + len(missing) > self.WORD_LIMIT:
-                self.words.clear()
-                missing = list(set(words))
-            self.words.update(zip(missing, self._ids([word.decode() for word in missing])))
+        if len(self.words) + len(missing) > self.WORD_LIMIT:
+            self.words.clear()
+            missing = list(set(words))
+        self._learn(missing)
         return b"".join(map(self.words.__getitem__, words))
 
 

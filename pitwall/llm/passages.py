@@ -108,24 +108,37 @@ def earliest_documents(strings: list[bytes], first: np.ndarray) -> np.ndarray:
         found = string.split(b" ")
         lengths[i] = len(found)
         words += [names.setdefault(word, len(names)) for word in found]
-    # Ranks of 1, 3 and 9 words from each place on; 13 words are two overlapping runs of 9.
-    ranks = np.concatenate([np.array(words, np.int64), np.zeros(WINDOW, np.int64)])
-    for step in (1, 3):
-        ranks = _ranks(_ranks(ranks, np.roll(ranks, -step)), np.roll(ranks, -2 * step))
-    windows = _ranks(ranks, np.roll(ranks, -4))
     owners = np.repeat(np.arange(len(strings)), lengths)
     column = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    whole = np.flatnonzero(column <= lengths[owners] - WINDOW)
-    earliest = np.full(len(windows), NEVER)
-    np.minimum.at(earliest, windows[whole], first[owners[whole]])
+    starts = np.flatnonzero(column <= lengths[owners] - WINDOW)
+    owners, column = owners[starts], column[starts]
+    ids = np.array(words, np.int32)
+    earliest = first[owners]
+    alike = _maybe_repeated(ids, starts)
+    # Hashes only rule windows out.  Sorting the words themselves tells which are equal.
+    rows = np.ascontiguousarray(ids[starts[alike][:, None] + np.arange(WINDOW)]).view(f"V{4 * WINDOW}").ravel()
+    name = np.unique(rows, return_inverse=True)[1]
+    least = np.full(len(rows), NEVER)
+    np.minimum.at(least, name, earliest[alike])
+    earliest[alike] = least[name]
     table = np.full((len(strings), SHARED), NEVER)
-    table[owners[whole], column[whole]] = earliest[windows[whole]]
+    table[owners, column] = earliest
     return table
 
 
-def _ranks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A number for each pair, equal exactly for equal pairs."""
-    return np.unique(a * (int(b.max(initial=0)) + 1) + b, return_inverse=True)[1]
+def _maybe_repeated(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the windows at ``starts`` have a hash that another one has too."""
+    scattered = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    scattered ^= scattered >> np.uint64(29)
+    hashes = np.zeros(len(starts), np.uint64)
+    for i in range(WINDOW):
+        hashes = hashes * np.uint64(0xD6E8FEB86659FD93) + scattered[starts + i]
+    ordered = np.sort(hashes)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.empty(0, np.int64)
+    place = np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)
+    return np.flatnonzero(twice[place] == hashes)
 
 
 def _repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
