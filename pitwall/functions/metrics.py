@@ -36,10 +36,11 @@ def decimal_sum(c: Column | str) -> Column:
 def half_up_ratio(total: Column | str, count: Column | str, places: int) -> Column:
     """``total / count`` rounded half up to ``places`` decimals, as a double.
 
-    NULL when ``count`` is 0 or NULL.
+    NULL when ``count`` is 0 or NULL.  Sums of sums are wider decimals, whose quotients
+    Spark would cut to 6 decimals before they are rounded; a narrower total prevents that.
     """
     n = _col(count)
-    q = F.when(n > 0, _col(total) / n.cast("decimal(20,0)"))
+    q = F.when(n > 0, _col(total).cast("decimal(28,6)") / n.cast("decimal(20,0)"))
     return F.round(q, places).cast("double")
 
 

@@ -58,12 +58,13 @@ def _per_group(values: dict, group_col: str, default: float = 0.0) -> Column:
 
 
 def fit_additive(cells: DataFrame, group: str, row: str, col: str, count: str, total: str,
-                 tol: float = 1e-10, max_iter: int = 500,
+                 tol: float = 1e-10, max_iter: int = 5000,
                  checkpoint_every: int = 1) -> tuple[DataFrame, DataFrame]:
     """Least-squares effects a[row] and b[col] per ``group`` from cell counts and sums.
 
     Returns (row effects ``[group, row, "effect"]``, column effects
     ``[group, col, "effect", "component"]``), with mean(b) = 0 in each component.
+    Raises an error if ``max_iter`` iterations do not bring the residual below ``tol``.
     Per iteration the driver receives one scalar per group (a season), never data.
     The node table is persisted every iteration and checkpointed every
     ``checkpoint_every`` iterations, each one by default (see
@@ -125,6 +126,8 @@ def fit_additive(cells: DataFrame, group: str, row: str, col: str, count: str, t
             b_k = g_new / gamma[k] if gamma[k] else 0.0
             denom = delta - b_k * g_new / alpha[k] if alpha[k] else delta
             beta[k], alpha[k], gamma[k] = b_k, (g_new / denom if denom else 0.0), g_new
+    if len(done) < len(stats):
+        raise RuntimeError(f"no fit within {tol} after {max_iter} iterations")
     a = nodes.filter(F.col("kind") == "a").select(*g, F.col("name").alias(row), F.col("x").alias("effect"))
     b = nodes.filter(F.col("kind") == "b").select(*g, F.col("name").alias(col), F.col("x").alias("effect"))
     lab_rows, lab_cols = bipartite_components(cells, g, "_row", "_col")

@@ -18,7 +18,7 @@ from pitwall.session import Rounds, ensure_checkpoint_dir
 
 
 def bipartite_components(edges: DataFrame, group: Sequence[str], left: str, right: str,
-                         max_rounds: int = 100, checkpoint_every: int = 1) -> tuple[DataFrame, DataFrame]:
+                         checkpoint_every: int = 1) -> tuple[DataFrame, DataFrame]:
     """Component labels of the ``left`` and ``right`` nodes of ``edges`` within ``group``.
 
     Returns (left labels, right labels): ``group + [left, "component"]`` and
@@ -31,7 +31,7 @@ def bipartite_components(edges: DataFrame, group: Sequence[str], left: str, righ
     lab_l = pairs.select(*group, left).distinct().withColumn("component", F.concat(F.lit("L:"), F.col(left).cast("string")))
     lab_r = pairs.select(*group, right).distinct().withColumn("component", F.concat(F.lit("R:"), F.col(right).cast("string")))
     lab_l, lab_r = lab_l.persist().checkpoint(), lab_r.persist().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_l = pairs.join(lab_l, on=[*group, left]).groupBy(*group, right).agg(F.min("component").alias("_c"))
         new_r = (lab_r.join(from_l, on=[*group, right], how="left")
                  .select(*group, right, F.least("component", F.coalesce("_c", "component")).alias("component")))

@@ -21,15 +21,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n in ``order`` (a total order gives a unique numbering)."""
     pid = "_part"
-    sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # Which partition a row lies in is fixed once, in the shared folder: sorted a second
+    # time, or with fewer columns, the table may be cut at other places.
+    sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id()).checkpoint()
     within = Window.partitionBy(pid).orderBy(*order)
     numbered = sorted_df.withColumn("_in_part", F.row_number().over(within))
-    # Derived from the numbered rows, so both join sides reuse one sorted shuffle.
-    sizes = numbered.groupBy(pid).agg(F.max("_in_part").alias("_rows"))
+    sizes = sorted_df.groupBy(pid).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_rows").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),

@@ -22,7 +22,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import any_flag
@@ -52,40 +52,49 @@ def race_results(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFram
             .join(starts, on="session_key"))
 
 
-def qualifying_grid(silver_laps: DataFrame, session_type: str = "Qualifying") -> DataFrame:
-    """Per meeting and car: best lap of the meeting's sessions of ``session_type`` and its
-    rank among the meeting's cars (ties to the smaller car number)."""
-    laps = silver_laps.filter(F.col("session_type") == session_type)
-    best = laps.groupBy("meeting_key", "driver_number").agg(
+def meeting_ranks(silver_laps: DataFrame, silver_sessions: DataFrame, sessions: Column) -> DataFrame:
+    """Per meeting and car: best lap in the meeting's ``sessions`` (a condition on them) and
+    its rank among the meeting's cars (ties to the smaller car number).
+
+    The meeting is that of the session, since laps may lack it."""
+    chosen = (silver_sessions.filter(sessions & F.col("meeting_key").isNotNull()).groupBy("session_key")
+              .agg(F.min("meeting_key").alias("meeting_key")))
+    per_session = silver_laps.groupBy("session_key", "driver_number").agg(
         F.min("lap_time_seconds").alias("best_lap_sec"), F.min("driver_name").alias("driver_name"),
         F.min("team_name").alias("team_name"))
+    best = per_session.join(chosen, "session_key").groupBy("meeting_key", "driver_number").agg(
+        *(F.min(c).alias(c) for c in ("best_lap_sec", "driver_name", "team_name")))
     w = Window.partitionBy("meeting_key").orderBy("best_lap_sec", "driver_number")
     return best.select("meeting_key", "driver_number", "driver_name", "team_name", "best_lap_sec",
                        F.row_number().over(w).cast("int").alias("grid_position"))
 
 
+def qualifying_grid(silver_laps: DataFrame, silver_sessions: DataFrame, session_name: str = "Qualifying") -> DataFrame:
+    """The grid of a meeting's Grand Prix, or with ``Sprint Qualifying`` that of its sprint."""
+    return meeting_ranks(silver_laps, silver_sessions, F.col("session_name") == session_name)
+
+
 def grid_to_finish(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFrame:
-    """Per race session and car: its grid position (rank of its best lap in the
-    meeting's qualifying sessions, see :func:`qualifying_grid`), its finishing position
-    and the places gained from grid to flag (negative when lost).  Cars that set no
-    qualifying lap have a NULL grid position and gain."""
+    """Per race session and car: its grid position, its finishing position and the places
+    gained from grid to flag (negative when lost).  Sprints have a grid of their own.  Cars
+    that set no qualifying lap have a NULL grid position and gain."""
     results = race_results(silver_laps, silver_sessions)
-    grid = qualifying_grid(silver_laps).select("meeting_key", "driver_number", "grid_position")
-    joined = results.join(grid, on=["meeting_key", "driver_number"], how="left")
+    grids = [qualifying_grid(silver_laps, silver_sessions, name).select(
+        "meeting_key", "driver_number", "grid_position", F.lit(sprint).alias("is_sprint"))
+        for name, sprint in (("Qualifying", 0), ("Sprint Qualifying", 1))]
+    joined = results.join(grids[0].unionByName(grids[1]), on=["meeting_key", "driver_number", "is_sprint"], how="left")
     return joined.select("session_key", "meeting_key", "year", "driver_number", "driver_name", "team_name",
                          "grid_position", F.col("position").cast("int").alias("finish_position"),
                          (F.col("grid_position") - F.col("position")).cast("int").alias("places_gained"))
 
 
-def _session_ranks(silver_laps: DataFrame, session_type: str, name: str) -> DataFrame:
-    """Rank of each car's best lap among the cars of its meeting's sessions of a type."""
-    grid = qualifying_grid(silver_laps, session_type)
-    return grid.select("meeting_key", "driver_number", F.col("grid_position").cast("double").alias(name))
-
-
 def podium_features(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFrame:
     results = race_results(silver_laps, silver_sessions)
     podium = (F.col("position") <= 3).cast("double")
+    # Cars without a driver share no history: it would hold rivals of the same race.
+    known = F.col("driver_name").isNotNull()
+    ranks = lambda sessions, name: meeting_ranks(silver_laps, silver_sessions, sessions).select(
+        "meeting_key", "driver_number", F.col("grid_position").cast("double").alias(name))
     earlier = (Window.partitionBy("driver_name", "year").orderBy("race_start", "session_key")
                .rowsBetween(Window.unboundedPreceding, -1))
     team_races = results.groupBy("team_name", "year", "session_key", "race_start").agg(
@@ -96,12 +105,12 @@ def podium_features(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataF
                                   F.avg("_team_pos").over(team_earlier).alias("team_prior_avg_position"))
     return (results
             .withColumn("label", podium)
-            .withColumn("prior_avg_position", F.avg("position").over(earlier))
-            .withColumn("prior_podiums", F.coalesce(F.sum(podium).over(earlier), F.lit(0.0)))
-            .withColumn("prior_races", F.count(F.lit(1)).over(earlier).cast("double"))
+            .withColumn("prior_avg_position", F.when(known, F.avg("position").over(earlier)))
+            .withColumn("prior_podiums", F.when(known, F.coalesce(F.sum(podium).over(earlier), F.lit(0.0))))
+            .withColumn("prior_races", F.when(known, F.count(F.lit(1)).over(earlier).cast("double")))
             .join(team_form, on=["team_name", "year", "session_key"], how="left")
-            .join(_session_ranks(silver_laps, "Qualifying", "quali_rank"), on=["meeting_key", "driver_number"], how="left")
-            .join(_session_ranks(silver_laps, "Practice", "practice_rank"), on=["meeting_key", "driver_number"], how="left")
+            .join(ranks(F.col("session_name") == "Qualifying", "quali_rank"), on=["meeting_key", "driver_number"], how="left")
+            .join(ranks(F.col("session_type") == "Practice", "practice_rank"), on=["meeting_key", "driver_number"], how="left")
             .withColumn("field_size", F.col("field_size").cast("double")))
 
 

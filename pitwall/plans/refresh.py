@@ -60,7 +60,9 @@ def _fetch_pending(spark: SparkSession, responses_path: str, requests: DataFrame
             .filter(F.coalesce(~F.col("settled"), F.lit(True)))
             .withColumn("first_attempt", (F.coalesce(F.col("final_attempt"), F.lit(0)) + 1).cast("int"))
             .drop("final_attempt", "settled"))
-    land_responses(fetch_responses(plan, transport), responses_path)
+    # The plan is tiny, so Spark would put it into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    land_responses(fetch_responses(plan, transport, partitions=tasks), responses_path)
 
 
 def ingest(spark: SparkSession, namespace: str, responses_path: str, seasons: Sequence[int] = DEFAULT_SEASONS,
@@ -80,15 +82,17 @@ def ingest(spark: SparkSession, namespace: str, responses_path: str, seasons: Se
         report = ingest_endpoint(spark, season_rows, endpoint, namespace)
         if report:
             writes.append(report)
+    races = spark.table(f"{namespace}.{ENDPOINT_TABLES['sessions']}").filter(
+        F.col("session_type") == silver.RACE).select("session_key").distinct()
     if transport is not None:
-        races = spark.table(f"{namespace}.{ENDPOINT_TABLES['sessions']}").filter(
-            F.col("session_type") == silver.RACE).select("session_key").distinct()
         per_race = races.select(
             F.explode(F.array(*[F.lit(e) for e in PER_RACE_ENDPOINTS])).alias("endpoint"),
             F.concat(F.lit("session_key="), F.col("session_key").cast("string")).alias("request_params"),
             F.col("session_key").alias("request_session_key"))
         _fetch_pending(spark, responses_path, per_race, transport)
         responses = spark.read.schema(RESPONSES_SCHEMA).parquet(responses_path)
+    # Races of other seasons may have landed too; neither their rows nor their failures count.
+    responses = responses.join(races, F.col("request_session_key") == F.col("session_key"), "left_semi")
     for endpoint in ("drivers", "laps", "pit", "weather"):
         report = ingest_endpoint(spark, responses, endpoint, namespace)
         if report:

@@ -65,12 +65,14 @@ def _tallies(results: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
         F.count(F.when(grand_prix & (F.col("position") == 1), True)).alias("wins"),
         F.count(F.when(grand_prix & (F.col("position") <= 3), True)).alias("podiums"),
         F.min(F.when(grand_prix, F.col("position"))).alias("best_finish"),
+        F.count(F.when(grand_prix & (F.col("position") == 2), True)).alias("_seconds"),
+        F.count(F.when(grand_prix & (F.col("position") == 3), True)).alias("_thirds"),
         *extra,
     )
 
 
 def _standing(tallies: DataFrame, name: str) -> DataFrame:
-    order = [F.desc("points"), F.desc("wins"), F.desc("podiums"), F.col(name).asc_nulls_last()]
+    order = [F.desc("points"), F.desc("wins"), F.desc("_seconds"), F.desc("_thirds"), F.col(name).asc_nulls_last()]
     return row_number_within(tallies, ["year"], order, "position")
 
 
@@ -79,8 +81,8 @@ def driver_standings(silver_laps: DataFrame, silver_sessions: DataFrame,
                      sprint_points: Sequence[int] = SPRINT_POINTS,
                      fastest_lap_points: int = 0, fastest_lap_within: int = 10) -> DataFrame:
     """Per season and driver: points, Grands Prix and sprints started, Grand Prix wins,
-    podiums and best finish, and the championship position (points, then wins, then
-    podiums, then name)."""
+    podiums and best finish, and the championship position (points, then wins,
+    second places and third places, then name)."""
     results = scored_results(silver_laps, silver_sessions, race_points, sprint_points,
                              fastest_lap_points, fastest_lap_within)
     standing = _standing(_tallies(results, ["driver_name"]), "driver_name")

@@ -41,9 +41,11 @@ tallies AS (
          count(DISTINCT CASE WHEN is_sprint = 1 THEN session_key END) AS sprints,
          count(CASE WHEN is_sprint = 0 AND position = 1 THEN 1 END) AS wins,
          count(CASE WHEN is_sprint = 0 AND position <= 3 THEN 1 END) AS podiums,
+         count(CASE WHEN is_sprint = 0 AND position = 2 THEN 1 END) AS seconds,
+         count(CASE WHEN is_sprint = 0 AND position = 3 THEN 1 END) AS thirds,
          min(CASE WHEN is_sprint = 0 THEN position END) AS best_finish{extra}
   FROM scored GROUP BY year, {name})
-SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY points DESC, wins DESC, podiums DESC,
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY points DESC, wins DESC, seconds DESC, thirds DESC,
                                      {name} NULLS LAST) AS INTEGER) AS position,
        {name}, points, races, sprints, wins, podiums, best_finish{', scoring_drivers' if extra else ''}
 FROM tallies""", "race_results", "silver_sessions", "race_laps")

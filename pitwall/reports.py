@@ -397,7 +397,8 @@ def race_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def qualifying_grid(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import podium
-    return podium.qualifying_grid(Layers.of(spark, folder).silver_laps)
+    layers = Layers.of(spark, folder)
+    return podium.qualifying_grid(layers.silver_laps, layers.silver_sessions)
 
 
 def sector_leaders(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ and left to the quarantine (:func:`pitwall.sources.responses.response_validation
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import time
@@ -53,7 +54,7 @@ class HttpTransport:
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", errors="replace") if err.fp else None
             return err.code, body
-        except (urllib.error.URLError, TimeoutError):
+        except (OSError, http.client.HTTPException):  # unreachable, reset or cut off
             return 599, None
 
 
@@ -86,8 +87,8 @@ def fetch_responses(plan: DataFrame, transport: Transport, max_attempts: int = 3
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for request in pdf.to_dict("records"):
+                out = []  # handed on after each request, so few bodies are held
                 attempt = int(request.get("first_attempt") or 1)
                 for i in range(max_attempts):
                     status, body = transport(request)
@@ -106,10 +107,10 @@ def fetch_responses(plan: DataFrame, transport: Transport, max_attempts: int = 3
                         break
                     time.sleep(backoff_seconds * (2 ** i))
                     attempt += 1
-            frame = pd.DataFrame(out, columns=columns)
-            frame["request_year"] = frame["request_year"].astype("Int64")
-            frame["request_session_key"] = frame["request_session_key"].astype("Int64")
-            yield frame
+                frame = pd.DataFrame(out, columns=columns)
+                frame["request_year"] = frame["request_year"].astype("Int64")
+                frame["request_session_key"] = frame["request_session_key"].astype("Int64")
+                yield frame
 
     for name in ("request_year", "request_session_key"):
         if name not in plan.columns:
@@ -124,8 +125,3 @@ def fetch_responses(plan: DataFrame, transport: Transport, max_attempts: int = 3
 def land_responses(fetched: DataFrame, path: str) -> None:
     """Append fetched attempts to the landed responses at ``path`` (existing rows untouched)."""
     fetched.write.mode("append").parquet(path)
-
-
-def next_attempts(pending: DataFrame) -> DataFrame:
-    """Requests still to fetch with the number of their next attempt."""
-    return pending.withColumn("first_attempt", (F.col("attempts") + 1).cast("int"))

@@ -80,7 +80,13 @@ def response_validation(responses: DataFrame) -> DataFrame:
 
 def typed(text: Column, dtype: T.DataType) -> Column:
     """A record field's text as its declared type; text that is no such value is NULL."""
-    return text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return text
+    value = text.try_cast(dtype)
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        number = text.try_cast("decimal(38,10)")  # a whole number may be written as 12.0
+        value = F.coalesce(value, F.when(number == F.floor(number), number).try_cast(dtype))
+    return value
 
 
 def record_struct(endpoint: str, extra: bool) -> T.StructType:

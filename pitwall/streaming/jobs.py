@@ -38,9 +38,18 @@ def static_context(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return roster, sessions
 
 
+def landed_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Path and file name filter of a table's stream, be the table one file or a folder of them."""
+    path = f"{folder}/{table}.parquet"
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory():
+        return path, None
+    return folder, f"{table}.parquet"
+
+
 def _cleaned_stream(spark: SparkSession, folder: str) -> DataFrame:
     roster, sessions = static_context(spark, folder)
-    stream = laps.read_laps_stream(spark, folder, file_glob="bronze_laps.parquet")
+    stream = laps.read_laps_stream(spark, *landed_files(spark, folder, "bronze_laps"))
     return laps.clean_laps_stream(stream, roster, sessions)
 
 
@@ -58,13 +67,13 @@ def streaming_session_leaderboard(spark: SparkSession, folder: str) -> DataFrame
 
 def streaming_weather_windows(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = run_folder(spark, "weather_windows")
-    stream = weather.read_weather_stream(spark, folder, file_glob="bronze_weather.parquet")
+    stream = weather.read_weather_stream(spark, *landed_files(spark, folder, "bronze_weather"))
     weather.start_weather_windows(stream, out, ckpt).awaitTermination()
     return latest_rows(spark, out, ["session_key", "window_start"])
 
 
 def streaming_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = run_folder(spark, "ingest_responses")
-    stream = responses.read_responses_stream(spark, folder, file_glob="api_responses.parquet")
+    stream = responses.read_responses_stream(spark, *landed_files(spark, folder, "api_responses"))
     responses.start_decode(responses.decode_stream(stream, "laps"), out, ckpt).awaitTermination()
     return spark.read.parquet(out)

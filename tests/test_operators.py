@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall import reports
+from pitwall.functions.metrics import half_up_ratio
 from pitwall.operators.asof import asof_join
 from pitwall.operators.pick import pick_first
 from pitwall.operators.ranking import global_row_number, top_k_per_group
@@ -247,3 +248,15 @@ def test_rounds_checkpoint_every_few_frames_and_release_older_ones(spark):
     assert all(f.storageLevel.useMemory or f.storageLevel.useDisk for f in rounds.held)
     for released in (kept[0], kept[2]):
         assert not (released.storageLevel.useMemory or released.storageLevel.useDisk)
+
+
+def test_numbering_keeps_every_row_of_a_table_in_many_partitions(spark):
+    n = 1_000_000
+    df = spark.range(n).select(F.hash("id").alias("key"), "id", F.repeat(F.lit("x"), 60).alias("wide"))
+    numbered = global_row_number(df, [F.col("key"), F.col("id")]).select("position")
+    assert tuple(numbered.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()) == (n, n, 1, n)
+
+
+def test_means_of_summed_sums_are_rounded_once(spark):
+    total = F.lit("901234996.0000000").cast("decimal(38,6)")
+    assert spark.range(1).select(half_up_ratio(total, F.lit(10_000_000), 3)).first()[0] == 90.123

@@ -83,3 +83,12 @@ def test_decoding_stream_restarts_and_decodes_each_request_once(spark, sf001):
     want = decode_records(landed, "laps")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    for table in ("bronze_laps", "bronze_drivers", "bronze_sessions", "bronze_meetings", "bronze_weather",
+                  "bronze_pit_stops"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.streaming_weather_windows, jobs.streaming_silver_laps):
+        rows = lambda folder: sorted(job(spark, str(folder)).collect(), key=str)
+        assert rows(tmp_path) == rows(sf0001)
