@@ -28,9 +28,11 @@ LETTER = re.compile(r"[^\W\d_]")
 
 def codewords(languages: int) -> np.ndarray:
     """One row of +1 and -1 per language: all splits of up to 6 languages, random ones of more."""
+    if languages < 2:
+        return np.empty((languages, 0))
     if languages <= 6:
-        splits = [(1, *rest) for rest in itertools.product((1, -1), repeat=max(0, languages - 1))]
-        return np.array(splits[1:], np.float64).reshape(-1, languages).T
+        splits = [(1, *rest) for rest in itertools.product((1, -1), repeat=languages - 1)]
+        return np.array(splits[1:], np.float64).T
     draw = np.random.default_rng(languages)
     bits = 10 * int(np.ceil(np.log2(languages)))
     return max((draw.choice([1.0, -1.0], (languages, bits)) for _ in range(200)),

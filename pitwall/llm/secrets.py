@@ -66,7 +66,7 @@ def transitions(tokens: list[str]) -> np.ndarray:
 class RandomnessModel:
     """Log-likelihood ratio per character of a random string against ordinary text."""
 
-    def __init__(self, random: np.ndarray, ordinary: np.ndarray, threshold: float = 1.0):
+    def __init__(self, random: np.ndarray, ordinary: np.ndarray, threshold: float = 0.25):
         self.known = bool(random.sum() and ordinary.sum())
         self.threshold = threshold
         self.ratio = (_log_probabilities(random) - _log_probabilities(ordinary)).ravel()
@@ -90,11 +90,12 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log(table / (table.sum(axis=1, keepdims=True) - 0.5 * (128 - 66)))
 
 
-def trained_model(docs: DataFrame, training_documents: int = 50_000, threshold: float = 1.0) -> RandomnessModel:
+def trained_model(docs: DataFrame, training_documents: int = 50_000, threshold: float = 0.25) -> RandomnessModel:
     """Fit both Markov models on a sample of about ``training_documents`` documents.
 
     The labels come from the fixed patterns: the values they find are samples of random
-    strings, the other words samples of ordinary ones.  Only two tables of 128 x 128 counts
+    strings, the other words samples of ordinary ones.  Long tokens teach nothing, since they
+    may be the secrets to be found.  Only two tables of 128 x 128 counts
     leave each task.  Documents are chosen by a hash of their doc_id.
     """
     share = min(1.0, training_documents / max(1, docs.count()))
@@ -111,7 +112,7 @@ def trained_model(docs: DataFrame, training_documents: int = 50_000, threshold:
                 for s in spans:
                     plain.append(text[last:s.start])
                     last = max(last, s.end)
-                tables[False] += transitions(WORD.findall(" ".join([*plain, (text or "")[last:]])))
+                tables[False] += transitions(WORD.findall(TOKEN.sub(" ", " ".join([*plain, (text or "")[last:]]))))
         for label, table in tables.items():
             steps = np.flatnonzero(table)
             yield pa.record_batch([pa.array(np.full(len(steps), label)), pa.array(steps), pa.array(table[steps])],
