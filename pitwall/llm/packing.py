@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.shared import column_values, record_batches, staged
+from pitwall.llm.shared import byte_ranks, column_values, record_batches, staged
 
 
 class Capacity(NamedTuple):
@@ -59,12 +60,10 @@ class WordEncoder:
 
         self.library = Tokenizer.from_file(tokenizer_file)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        # How byte-level vocabularies write bytes: printable ones as they are, the rest from 256 on.
-        letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        ranks = {bytes(map(letters.__getitem__, piece.removesuffix("</w>"))) + b"\n" * piece.endswith("</w>"): i
-                 for piece, i in self.library.get_vocab(with_added_tokens=False).items() if piece not in self.special}
+        ranks = byte_ranks(self.library.get_vocab(with_added_tokens=False), self.special, word_end="</w>")
         self.merger = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ranks, special_tokens={})
+        self.ends_part = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_part[[rank for piece, rank in ranks.items() if piece.endswith(b"\n")]] = True
         self.words: dict[bytes, bytes] = {}
         probe = "It's 12 naïve, well-known words."
         if self.encode(probe) != self._ids([probe])[0]:
@@ -74,15 +73,21 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        others = []
+        latin, others, parts = [], [], []
         for word in words:
             text = word.decode()
             if LATIN.fullmatch(text):
-                parts = "".join([part + "\n" for part in LATIN_PARTS.findall(text.lower())])
-                self.words[word] = np.array(self.merger.encode_ordinary(parts), "<u4").tobytes()
+                latin.append(word)
+                parts.append(LATIN_PARTS.findall(text.lower()))
             else:
                 others.append(word)
         self.words.update(zip(others, self._ids([word.decode() for word in others])))
+        if latin:
+            ids = np.array(self.merger.encode_ordinary("\n".join(chain.from_iterable(parts)) + "\n"), "<u4")
+            part_ends = 4 * np.flatnonzero(self.ends_part[ids]) + 4
+            ends = part_ends[np.cumsum(list(map(len, parts))) - 1].tolist()
+            packed_ids = ids.tobytes()
+            self.words.update(zip(latin, [packed_ids[start:end] for start, end in zip([0, *ends], ends)]))
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""

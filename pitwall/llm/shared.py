@@ -56,3 +56,18 @@ def record_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows)
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+
+def byte_ranks(vocabulary: dict[str, int], special: list[str], word_end: str = "") -> dict[bytes, int]:
+    """The bytes of every piece of a byte-level vocabulary and its rank; a line end stands for ``word_end``.
+
+    Such vocabularies write printable bytes as they are and all others as characters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+    def as_bytes(piece: str) -> bytes:
+        ends_word = bool(word_end) and piece.endswith(word_end)
+        return bytes(map(letters.__getitem__, piece.removesuffix(word_end))) + b"\n" * ends_word
+
+    return {as_bytes(piece): rank for piece, rank in vocabulary.items() if piece not in special}
