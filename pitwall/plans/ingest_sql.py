@@ -68,3 +68,19 @@ WHERE session_key NOT IN (SELECT request_session_key FROM fresh_keys WHERE reque
 UNION ALL
 SELECT {_LAP_COLUMNS} FROM ({decode_sql('laps', extra=True, keep_request=True).replace(chr(10), ' ')}) d
 WHERE request_session_key IN (SELECT request_session_key FROM fresh_keys)""", "fresh_keys")
+
+o.cte("records", """
+SELECT endpoint, unnest(json_extract(body, '$[*]')) AS record
+FROM final_attempts WHERE status = 200 AND body_ok""", ("final_attempts",))
+o.cte("record_fields", """
+SELECT endpoint, record, unnest(list_distinct(json_keys(record))) AS field FROM records""", ("records",))
+
+INGEST_ALL_FIELDS_SQL = o.with_ctes("""
+SELECT endpoint, field, any_value(records) AS records, count(*) AS present, count(kind) AS non_null,
+       coalesce(list_sort(list(DISTINCT kind) FILTER (kind IS NOT NULL)), []) AS value_types
+FROM (SELECT endpoint, field, CASE json_type(record, '$."' || field || '"')
+                 WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                 WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind
+      FROM record_fields)
+JOIN (SELECT endpoint, count(*) AS records FROM records GROUP BY endpoint) USING (endpoint)
+GROUP BY endpoint, field""", "record_fields")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import gold, silver
 from pitwall.plans.ingest import ingest_endpoint
 from pitwall.schemas import ENDPOINT_TABLES, PER_RACE_ENDPOINTS, PER_SEASON_ENDPOINTS, RESPONSES_SCHEMA
-from pitwall.sinks.tables import WriteReport, create_namespace, replace_table
+from pitwall.sinks.tables import WriteReport, create_namespace, new_namespace, replace_table
 from pitwall.sources.fetch import Transport, fetch_responses, land_responses
 from pitwall.sources.raw import RawTables
 from pitwall.sources.responses import request_outcomes
@@ -158,12 +158,7 @@ def full_refresh(spark: SparkSession, folder: str, namespace: str | None = None)
     session's shared checkpoint folder.
     """
     if namespace is None:
-        import uuid
-
-        from pitwall.session import checkpoint_root
-        namespace = f"pitwall_refresh_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
-                  f"LOCATION '{checkpoint_root(spark)}/pitwall-warehouse/{namespace}'")
+        namespace = new_namespace(spark, "refresh")
     result = refresh(spark, namespace, raw_folder=folder)
     counts = result.row_counts()
     return spark.createDataFrame([(t, counts[t]) for t in REFRESHED_TABLES], "table_name string, row_count bigint")

@@ -8,6 +8,8 @@ DataFrame; nothing runs until the caller acts on it.  Reports that take paramete
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import gold, silver, views
@@ -180,8 +182,22 @@ def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_laps_merge(spark: SparkSession, folder: str) -> DataFrame:
-    from pitwall.plans.ingest import merged_laps
-    return merged_laps(RawTables.from_folder(spark, folder).laps, _responses(spark, folder))
+    from pitwall.plans.ingest import MERGED_LAP_COLUMNS, merged_laps
+    return merged_laps(RawTables.from_folder(spark, folder).laps, _responses(spark, folder)).select(*MERGED_LAP_COLUMNS)
+
+
+def ingest_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw tables with every field received into a fresh namespace; one row per field."""
+    from pitwall.plans import ingest
+    from pitwall.sinks.tables import new_namespace
+    return ingest.ingest_all_fields(spark, _responses(spark, folder), new_namespace(spark, "ingest"))
+
+
+def season_ingest(spark: SparkSession, folder: str, seasons: Sequence[int] = (2023,)) -> DataFrame:
+    """Load the raw tables of ``seasons`` into a fresh namespace; one row per table."""
+    from pitwall.plans.ingest import ingest_seasons
+    from pitwall.sinks.tables import new_namespace
+    return ingest_seasons(spark, _responses(spark, folder), seasons, new_namespace(spark, "ingest"))
 
 
 # Data quality ---------------------------------------------------------------------

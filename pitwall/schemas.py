@@ -1,7 +1,8 @@
 """Declared schemas of the raw (bronze) tables and of the landed API responses.
 
 The feed sends JSON, so a decoder declares the fields it knows; numbers may arrive as
-JSON strings and are converted by an explicit cast.  Unknown fields are not required.
+JSON strings and are converted by an explicit cast.  Fields that are not declared are kept
+too when the raw tables are written, with types found from their values.
 """
 
 from __future__ import annotations
@@ -147,3 +148,10 @@ WEATHER_SCHEMA = T.StructType([
     T.StructField("pressure", T.DoubleType()),
     T.StructField("wind_direction", T.LongType()),
 ])
+
+# Types of the feed's documented fields beyond the declared ones, used when responses carry them.
+FEED_FIELD_TYPES: dict[str, T.DataType] = {
+    **{field.name: field.dataType for field in [*LAPS_SCHEMA, *WEATHER_SCHEMA]},
+    "circuit_key": T.LongType(),
+    "country_key": T.LongType(),
+}

@@ -20,11 +20,13 @@ by one explicit conversion, so neither is silently lost; a string that holds no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.schemas import ENDPOINT_EXTRA_FIELDS, ENDPOINT_FIELDS, PER_RACE_ENDPOINTS
+from pitwall.schemas import ENDPOINT_EXTRA_FIELDS, ENDPOINT_FIELDS, FEED_FIELD_TYPES, PER_RACE_ENDPOINTS
 
 REQUEST = ("endpoint", "request_params")
 
@@ -82,6 +84,8 @@ def typed(text: Column, dtype: T.DataType) -> Column:
     """A record field's text as its declared type; text that is no such value is NULL."""
     if isinstance(dtype, T.StringType):
         return text
+    if isinstance(dtype, T.ArrayType):
+        return F.from_json(text, dtype)
     value = text.try_cast(dtype)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         number = text.try_cast("decimal(38,10)")  # a whole number may be written as 12.0
@@ -94,31 +98,95 @@ def record_struct(endpoint: str, extra: bool) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name, _ in fields])
 
 
-def decode_records(responses: DataFrame, endpoint: str, extra: bool = False,
-                   keep_request: bool = False) -> DataFrame:
+def usable_bodies(responses: DataFrame) -> DataFrame:
+    """The final response of every request that was answered with records."""
+    chosen = (request_outcomes(responses)
+              .filter((F.col("final_status") == 200) & F.col("body_ok"))
+              .select("response_id"))
+    return responses.join(chosen, on="response_id", how="left_semi")
+
+
+def _fields_with_shape(responses: DataFrame) -> DataFrame:
+    """:func:`received_fields` without the number of records, with the SQL type that holds all values."""
+    each = (usable_bodies(responses)
+            .select("endpoint", F.explode(F.from_json("body", "array<string>")).alias("record"))
+            .select("endpoint", F.from_json("record", "map<string,variant>").alias("record"))
+            .select("endpoint", "record", F.explode(F.array_distinct(F.map_keys("record"))).alias("field"))
+            .select("endpoint", "field", F.col("record")[F.col("field")].alias("value")))
+    shape = F.schema_of_variant("value")
+    kind = (F.when(F.col("value").isNull() | (shape == "VOID"), F.lit(None))
+            .when(shape.startswith("OBJECT"), "object").when(shape.startswith("ARRAY"), "array")
+            .when(shape == "BOOLEAN", "boolean").when(shape == "STRING", "string").otherwise("number"))
+    return each.withColumn("kind", kind).groupBy("endpoint", "field").agg(
+        F.count(F.lit(1)).alias("present"), F.count("kind").alias("non_null"),
+        F.array_sort(F.collect_set("kind")).alias("value_types"), F.schema_of_variant_agg("value").alias("shape"))
+
+
+def received_fields(responses: DataFrame) -> DataFrame:
+    """Every key found in the records of settled requests, declared or not.
+
+    One row per endpoint and key, compared exactly: the endpoint's records, those that have
+    the key, those where it is not JSON null, and the JSON types of its values.
+    """
+    records = (request_outcomes(responses).filter((F.col("final_status") == 200) & F.col("body_ok"))
+               .groupBy("endpoint").agg(F.sum("body_records").alias("records")))
+    return _fields_with_shape(responses).join(records, "endpoint").select(
+        "endpoint", "field", "records", "present", "non_null", "value_types")
+
+
+def further_fields(responses: DataFrame, endpoint: str, known: dict[str, T.DataType]) -> list[tuple[str, T.DataType]]:
+    """Received keys of ``endpoint`` that are not declared, with a column type for each.
+
+    Types come from ``known``, then from the feed's documented fields, then from the values:
+    objects, lists and mixed values are kept as their JSON text.
+    """
+    declared = {name for name, _ in ENDPOINT_FIELDS[endpoint]}
+    found = _fields_with_shape(responses.filter(F.col("endpoint") == endpoint)).select("field", "shape").orderBy("field").collect()
+
+    def column_type(name: str, shape: str) -> T.DataType:
+        if name in known or name in FEED_FIELD_TYPES:
+            return known.get(name) or FEED_FIELD_TYPES[name]
+        if shape.startswith(("DECIMAL", "DOUBLE", "FLOAT")):
+            return T.DoubleType()
+        return {"BIGINT": T.LongType(), "BOOLEAN": T.BooleanType()}.get(shape, T.StringType())
+
+    return [(name, column_type(name, shape)) for name, shape in found if name not in declared]
+
+
+def column_names(fields: list[str]) -> list[str]:
+    """A column name for every key; one that differs from an earlier one only in case gets ``_`` appended."""
+    names: list[str] = []
+    for name in fields:
+        while name.lower() in {taken.lower() for taken in names}:
+            name += "_"
+        names.append(name)
+    return names
+
+
+def decode_records(responses: DataFrame, endpoint: str, extra: bool = False, keep_request: bool = False,
+                   further: Sequence[tuple[str, T.DataType]] = ()) -> DataFrame:
     """The records of every settled request of ``endpoint``, one row per array element.
 
     Known fields are cast to their declared types (NULL when the key is missing);
     meetings take ``year`` from the season requested.  With ``extra``, optional fields
-    (see :data:`pitwall.schemas.ENDPOINT_EXTRA_FIELDS`) follow.  With ``keep_request``
+    (see :data:`pitwall.schemas.ENDPOINT_EXTRA_FIELDS`) follow, then those of ``further``
+    (see :func:`further_fields`).  With ``keep_request``
     the request's ``request_session_key`` is kept as the first column.
     """
-    mine = responses.filter(F.col("endpoint") == endpoint)
-    chosen = (request_outcomes(mine)
-              .filter((F.col("final_status") == 200) & F.col("body_ok"))
-              .select("response_id"))
-    bodies = mine.join(chosen, on="response_id", how="left_semi")
-    struct = record_struct(endpoint, extra)
+    bodies = usable_bodies(responses.filter(F.col("endpoint") == endpoint))
+    # A map tells keys apart that differ only in case; a struct is cheaper where all fields are declared.
+    record = T.MapType(T.StringType(), T.StringType()) if further else record_struct(endpoint, extra)
     records = bodies.select(
         "request_year", "request_session_key",
-        F.explode(F.from_json("body", T.ArrayType(struct))).alias("r"))
+        F.explode(F.from_json("body", T.ArrayType(record))).alias("r"))
     fields = list(ENDPOINT_FIELDS[endpoint]) + (list(ENDPOINT_EXTRA_FIELDS.get(endpoint, [])) if extra else [])
+    fields += [field for field in further if field[0] not in dict(fields)]
     cols = []
-    for name, dtype in fields:
-        value = typed(F.col(f"r.{name}"), dtype)
+    for (name, dtype), column in zip(fields, column_names([name for name, _ in fields])):
+        value = typed(F.col("r")[name], dtype)
         if endpoint == "meetings" and name == "year":
             value = F.col("request_year").cast(dtype)
-        cols.append(value.alias(name))
+        cols.append(value.alias(column))
     if keep_request:
         cols.insert(0, F.col("request_session_key"))
     return records.select(*cols)

@@ -7,9 +7,12 @@ import uuid
 
 import pytest
 
-from pitwall.plans.ingest import IngestError, ingest_endpoint, merge_laps, merged_laps
+from pitwall.plans import gold, pace
+from pitwall.plans.ingest import IngestError, ingest_all_fields, ingest_endpoint, ingest_seasons, merge_laps, merged_laps
+from pitwall.reports import Layers
 from pitwall.schemas import RESPONSES_SCHEMA
 from pitwall.sinks.tables import create_namespace, replace_table
+from pitwall.sources.raw import RawTables
 from pitwall.sources.responses import decode_records, pending_requests, response_validation
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -133,3 +136,53 @@ def test_text_that_is_no_number_becomes_null(spark):
                             '[{"session_key": 10, "driver_number": "7", "lap_duration": "None", '
                             '"duration_sector_1": "31.5", "is_pit_out_lap": "true"}]')])
     assert [tuple(r) for r in decode_records(df, "laps").collect()] == [(10, 7, None, 31.5, None, None, None, True)]
+
+
+def test_every_received_field_reaches_the_tables_and_survives_a_merge(spark, namespace):
+    # Bodies made up for the test, with fields that no schema declares.
+    bodies = {
+        "meetings": ('year=2024', '[{"meeting_key": 1, "meeting_name": "Alpha GP", "circuit_key": "9"}]'),
+        "sessions": ('year=2024', '[{"session_key": 10, "meeting_key": 1, "session_type": "Race", "session_name": "Race", "year": 2024,'
+                     ' "date_start": "2024-05-05T13:00:00+00:00", "date_end": "2024-05-05T15:00:00+00:00", "gmt_offset": "02:00:00"}]'),
+        "drivers": ('session_key=10', '[{"session_key": 10, "driver_number": 7, "full_name": "A B", "team_name": "Red", "headshot_url": "u"}]'),
+        "laps": ('session_key=10', '[{"session_key": 10, "driver_number": 7, "lap_number": 2, "lap_duration": 90.5, "meeting_key": 1,'
+                 ' "date_start": "2024-05-05T13:05:00+00:00", "i1_speed": 280, "i2_speed": 290, "st_speed": "310",'
+                 ' "segments_sector_1": [2048, null], "Lap_Number": 2.5, "note": {"wet": true}}]'),
+        "pit": ('session_key=10', '[{"session_key": 10, "driver_number": 7, "pit_duration": 22.5, "lap_number": 2, "date": "x"}]'),
+        "weather": ('session_key=10', '[{"session_key": 10, "air_temperature": 20, "track_temperature": 30, "humidity": 50, "wind_speed": 1,'
+                    ' "rainfall": 0, "date": "2024-05-05T13:04:00+00:00", "pressure": 1000}]'),
+    }
+    landed = responses(spark, [(i, e, params, 2024, 10, 1, 200, body) for i, (e, (params, body)) in enumerate(bodies.items())])
+    fields = {(r.endpoint, r.field): r for r in ingest_all_fields(spark, landed, namespace).collect()}
+    assert fields["laps", "note"].value_types == ["object"] and fields["laps", "st_speed"].value_types == ["string"]
+    before = spark.table(f"{namespace}.bronze_laps")
+    lap, columns = before.collect()[0], before.columns
+    assert (lap.st_speed, lap.segments_sector_1, lap.Lap_Number_, lap.note) == (310, [2048, None], 2.5, '{"wet":true}')
+    merge_laps(spark, landed, namespace)
+    assert set(columns) == set(spark.table(f"{namespace}.bronze_laps").columns)
+    assert spark.table(f"{namespace}.bronze_laps").select(columns).collect() == [lap]
+
+    layers = Layers(RawTables.from_namespace(spark, namespace))
+    assert layers.silver_sessions.collect()[0].meeting_name == "Alpha GP"
+    assert pace.lap_weather_asof(layers.silver_laps, layers.raw.weather).collect()[0].air_temperature == 20
+    assert pace.speed_trap_stats(layers.silver_laps).count() == 1
+    stops = gold.pit_stops_with_team(layers.raw.pit_stops, layers.roster, layers.silver_sessions)
+    assert pace.pit_stop_leaderboard(stops, 10).count() == 1
+
+
+def test_a_season_load_leaves_other_seasons_and_their_failures_out(spark, namespace):
+    # Made-up responses: the race of 2024 failed, and so did one table of the race of 2023.
+    session = '[{{"session_key": {}, "session_type": "Race"}}]'
+    landed = responses(spark, [
+        (1, "sessions", "year=2023", 2023, None, 1, 200, session.format(10)),
+        (2, "sessions", "year=2024", 2024, None, 1, 200, session.format(20)),
+        (3, "laps", "session_key=10", None, 10, 1, 200, '[{"session_key": 10, "lap_number": 1}, {"session_key": 10}]'),
+        (4, "laps", "session_key=20", None, 20, 1, 500, None),
+        (5, "pit", "session_key=10", None, 10, 1, 500, None),
+        (6, "weather", "session_key=10", None, 10, 1, 404, None),
+    ])
+    got = {r.table_name: tuple(r)[1:] for r in ingest_seasons(spark, landed, [2023], namespace).collect()}
+    assert got == {"bronze_meetings": (0, 0, 0, False), "bronze_sessions": (1, 0, 1, True), "bronze_drivers": (0, 0, 0, False),
+                   "bronze_laps": (1, 0, 2, True), "bronze_pit_stops": (1, 1, 0, False), "bronze_weather": (1, 0, 0, False)}
+    assert {t.name for t in spark.catalog.listTables(namespace)} == {"bronze_sessions", "bronze_laps"}
+    assert spark.table(f"{namespace}.bronze_laps").count() == 2

@@ -37,6 +37,7 @@ CASES = {
     "response_validation": ingest_sql.RESPONSE_VALIDATION_SQL,
     "pending_requests": ingest_sql.PENDING_REQUESTS_SQL,
     "bronze_laps_merge": ingest_sql.BRONZE_LAPS_MERGE_SQL,
+    "ingest_all_fields": ingest_sql.INGEST_ALL_FIELDS_SQL,
     "roster_conflicts": quality_sql.ROSTER_CONFLICTS_SQL,
     "team_changes": quality_sql.TEAM_CHANGES_SQL,
     "orphan_laps": quality_sql.ORPHAN_LAPS_SQL,
