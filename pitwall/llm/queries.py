@@ -1,13 +1,17 @@
 """The corpus operators with production settings over a folder of tables.
 
-Each function takes a session and the folder that holds ``documents.parquet`` and
-``pages.parquet`` and covers every row and every whole text.
+Each function takes a session and the folder that holds ``documents.parquet``,
+``pages.parquet`` and ``embeddings.parquet`` and covers every row and every whole text.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitwall.llm.codes import compressed
 from pitwall.llm.exact import exact_duplicates
 from pitwall.llm.language import predicted_languages
 from pitwall.llm.near import near_duplicates
@@ -16,8 +20,10 @@ from pitwall.llm.passages import passage_digests, without_repeated_passages
 from pitwall.llm.pieces import default_folder, round_trip
 from pitwall.llm.quality import judged_quality
 from pitwall.llm.secrets import secret_spans
+from pitwall.llm.shared import staged
 from pitwall.llm.token_counts import token_counts
 from pitwall.llm.warc import archived
+from pitwall.llm.whitening import whitened
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +78,27 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences."""
     return packed(documents(spark, folder), f"{default_folder()}/word_bpe_49k.json")
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vector and whitening component, numbered from 1 by falling variance."""
+    found = whitened(embeddings(spark, folder))
+    return found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("found.whitened").alias("whitened"),
+        F.col("found.explained").alias("explained"), "identity_error")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector with its error, and the error of all vectors that share its label."""
+    found, books = compressed(embeddings(spark, folder).select("vec_id", "label", "embedding"))
+    coded = staged(found, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("shared_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    books_sha256 = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("shared_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books_sha256).alias("codebooks_sha256"))

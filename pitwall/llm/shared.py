@@ -20,15 +20,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet to the shared folder and read back.
+def staged(df: DataFrame, name: str, options: dict | None = None) -> DataFrame:
+    """``df`` written once as Parquet, with the writer's ``options``, to the shared folder and read back.
 
     This cuts the lineage: a lost executor costs no more than rereading a file, and an
     expensive step that several later steps read runs once.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
