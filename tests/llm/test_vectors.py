@@ -100,13 +100,13 @@ def test_few_or_no_vectors_still_have_codes(spark, vectors):
         compressed(table(spark, vectors), parts=3)
 
 
-def test_nodes_far_from_other_entries_are_assigned_whole(vectors):
-    points = np.floor(vectors.astype(float) * 4096).astype(int)
-    entries = np.unique(points[::50], axis=0)[:16]
-    tree = grown(points, 4)
+def test_nodes_far_from_other_entries_are_assigned_whole():
+    draw = np.random.default_rng(6)
+    entries = draw.integers(-4096, 4096, (16, 8))
+    tree = grown(entries[draw.integers(0, 16, 3000)] + draw.integers(-200, 200, (3000, 8)), 4)
     found = nearest(tree, entries)
     covered = (found.ends - found.starts).sum()
-    assert covered + len(found.points) == len(points) and covered > len(points) / 2
+    assert covered + len(found.points) == len(tree.points) and covered > len(tree.points) / 2
     codes = ((tree.points[:, None] - entries) ** 2).sum(axis=-1).argmin(axis=1)
     assert np.array_equal(codes[found.points], found.point_entries)
     for start, end, entry in zip(found.starts, found.ends, found.node_entries):
