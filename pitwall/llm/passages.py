@@ -6,7 +6,8 @@ document with a smaller doc_id.
 Sending every window on its own would move the text 13 times.  Instead each window has a
 minimiser, the smallest hash among its three-word runs.  Consecutive windows mostly share
 it, so they travel together as one packed string to the bucket that the minimiser names.
-Equal windows meet in the same bucket, where sorting tells exactly which are equal.
+Equal windows meet in the same bucket, where sorting tells exactly which are equal.  Most
+strings are alone with their minimiser there, so only the others need sorting.
 A string that is repeated within a task is sent once, and the places where it occurs follow
 it as a compact stream, so a very common passage needs little memory.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.near import word_hashes
-from pitwall.llm.shared import column_values, record_batches, whole_text
+from pitwall.llm.shared import column_values, possible_members, record_batches, staged, whole_text
 
 WINDOW, SEED = 13, 3
 #: Windows that can share one minimiser.
@@ -52,7 +53,8 @@ class Packer:
 
     def __init__(self, buckets: int):
         self.buckets, self.packs, self.held = buckets, 0, 0
-        self.strings: dict[int, dict[bytes, int]] = {}
+        #: For each bucket its strings, and for each string its number and its minimiser.
+        self.strings: dict[int, dict[bytes, tuple[int, int]]] = {}
         self.places: dict[int, list[int]] = {}
 
     def add(self, doc_id: int, body: int, text: bytes) -> None:
@@ -63,7 +65,8 @@ class Packer:
             bucket = minimiser % self.buckets
             known = self.strings.setdefault(bucket, {})
             string = joined[offsets[start]:offsets[end] - 1]
-            self.places.setdefault(bucket, []).extend((known.setdefault(string, len(known)), doc_id, body, start))
+            number, _ = known.setdefault(string, (len(known), minimiser // self.buckets))
+            self.places.setdefault(bucket, []).extend((number, doc_id, body, start))
             self.held += 1
 
     def rows(self, task: int) -> Iterator[tuple]:
@@ -72,8 +75,10 @@ class Packer:
             places = np.array(self.places[bucket], np.int64).reshape(-1, 4)
             first = np.full(len(known), NEVER)
             np.minimum.at(first, places[:, 0], places[:, 1])
+            # Two bytes of a minimiser rule out nearly all other strings of a bucket.
+            marks = np.fromiter((minimiser & 0xFFFF for _, minimiser in known.values()), np.uint16, len(known))
             pack = task << 24 | self.packs
-            yield bucket, 0, pack, press(b"\n".join(known)), press(first.tobytes())
+            yield bucket, 0, pack, press(b"\n".join(known)), press(first.tobytes() + marks.tobytes())
             # Neighbouring places are alike: differences, column by column, press well.
             yield bucket, 1, pack, b"", press(np.diff(places, axis=0, prepend=0).T.tobytes())
         self.packs += 1
@@ -95,34 +100,31 @@ def _packs(buckets: int):
     return lambda batches: record_batches(rows(batches), PACKED, 64)
 
 
-def earliest_documents(strings: list[bytes], first: np.ndarray) -> np.ndarray:
+def earliest_documents(strings: list[bytes], first: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """For each window of each string, the smallest doc_id that has the same window.
 
-    ``first`` is the smallest doc_id of each string.  The result has a row for each string
-    and a column for each of its windows; what is left over holds ``NEVER``.
+    ``first`` is the smallest doc_id of each string; strings with a window in common have
+    equal ``marks``.  The result has a row for each string and a column for each of its
+    windows; what is left over holds ``NEVER``.
     """
+    windows = np.fromiter((string.count(b" ") for string in strings), np.int64, len(strings)) + 2 - WINDOW
+    table = np.where(np.arange(SHARED) < windows[:, None], first[:, None], NEVER)
+    shared = np.flatnonzero(np.bincount(marks, minlength=1)[marks] > 1)
     names: dict[bytes, int] = {}
-    lengths = np.empty(len(strings), np.int64)
-    words: list[int] = []
-    for i, string in enumerate(strings):
-        found = string.split(b" ")
-        lengths[i] = len(found)
-        words += [names.setdefault(word, len(names)) for word in found]
-    owners = np.repeat(np.arange(len(strings)), lengths)
+    words = [names.setdefault(word, len(names)) for i in shared.tolist() for word in strings[i].split(b" ")]
+    lengths = windows[shared] + WINDOW - 1
+    owners = np.repeat(np.arange(len(shared)), lengths)
     column = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     starts = np.flatnonzero(column <= lengths[owners] - WINDOW)
-    owners, column = owners[starts], column[starts]
     ids = np.array(words, np.int32)
-    earliest = first[owners]
     alike = _maybe_repeated(ids, starts)
+    owners, column = shared[owners[starts[alike]]], column[starts[alike]]
     # Hashes only rule windows out.  Sorting the words themselves tells which are equal.
     rows = np.ascontiguousarray(ids[starts[alike][:, None] + np.arange(WINDOW)]).view(f"V{4 * WINDOW}").ravel()
     name = np.unique(rows, return_inverse=True)[1]
     least = np.full(len(rows), NEVER)
-    np.minimum.at(least, name, earliest[alike])
-    earliest[alike] = least[name]
-    table = np.full((len(strings), SHARED), NEVER)
-    table[owners, column] = earliest
+    np.minimum.at(least, name, first[owners])
+    table[owners, column] = least[name]
     return table
 
 
@@ -144,19 +146,21 @@ def _maybe_repeated(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads buckets in order, strings before places; returns the places whose windows repeat."""
     expand = zstandard.ZstdDecompressor().decompress
-    bucket, strings, first, offsets, table = None, [], [], {}, None
+    bucket, strings, first, marks, offsets, table = None, [], [], [], {}, None
     for batch in batches:
         found = []
         for at, kind, pack, data, numbers in zip(*(column_values(batch, name) for name in PACKED.names)):
             if at != bucket:
-                bucket, strings, first, offsets, table = at, [], [], {}, None
+                bucket, strings, first, marks, offsets, table = at, [], [], [], {}, None
             if kind == 0:
                 offsets[pack] = len(strings)
                 strings += expand(data).split(b"\n")
-                first.append(np.frombuffer(expand(numbers), np.int64))
+                about, size = expand(numbers), len(strings) - offsets[pack]
+                first.append(np.frombuffer(about, np.int64, size))
+                marks.append(np.frombuffer(about, np.uint16, size, offset=8 * size))
                 continue
             if table is None:
-                table = earliest_documents(strings, np.concatenate(first))
+                table = earliest_documents(strings, np.concatenate(first), np.concatenate(marks))
                 strings = []
             string, doc_id, body, start = np.cumsum(np.frombuffer(expand(numbers), np.int64).reshape(4, -1), axis=1)
             again = table[string + offsets[pack]] < doc_id[:, None]
@@ -198,9 +202,9 @@ def without_repeated_passages(docs: DataFrame, buckets: int | None = None) -> Da
     bodies = docs.select("doc_id", F.xxhash64(text).alias("body"), text.alias("text"))
     packs = (bodies.filter("doc_id is not null").withColumn("task", F.spark_partition_id().cast("long"))
              .mapInArrow(_packs(buckets), "bucket int, kind int, pack long, data binary, numbers binary"))
-    repeated = (packs.repartition("bucket").sortWithinPartitions("bucket", "kind")
+    repeated = staged(packs.repartition("bucket").sortWithinPartitions("bucket", "kind")
                 .mapInArrow(_repeated_places, "doc_id long, body long, start long, windows long")
-                .groupBy("doc_id", "body").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+                .groupBy("doc_id", "body").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "repeated-windows")
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -209,8 +213,11 @@ def without_repeated_passages(docs: DataFrame, buckets: int | None = None) -> Da
                 n_words, n_removed, left = kept_words(text, runs or [])
                 yield doc_id, n_words, n_removed, left.decode()
 
-    return (bodies.join(repeated, ["doc_id", "body"], "left").select("doc_id", "text", "runs")
-            .mapInArrow(lambda batches: record_batches(rows(batches), schema, 1024),
+    # Most texts repeat nothing and are finished where they are read.
+    told = possible_members(bodies, repeated.select("doc_id"))
+    changed = told.filter("possible").join(repeated, ["doc_id", "body"], "left").select("doc_id", "text", "runs")
+    whole = told.filter("not possible").select("doc_id", "text", F.lit(None).cast(repeated.schema["runs"].dataType).alias("runs"))
+    return (whole.unionByName(changed).mapInArrow(lambda batches: record_batches(rows(batches), schema, 1024),
                         "doc_id long, n_words long, n_removed long, kept_text string"))
 
 

@@ -32,6 +32,22 @@ def staged(df: DataFrame, name: str, options: dict | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def possible_members(rows: DataFrame, ids: DataFrame, most_bits: int = 1 << 27) -> DataFrame:
+    """``rows`` with a column ``possible``: true where doc_id is in ``ids``, and for few others.
+
+    What ``ids`` are is told by a bit map of their hashes, so ``rows`` are not shuffled.  It has 16
+    bits for each id; beyond ``most_bits`` it stops growing and lets more of the others through.
+    ``ids`` is read twice and should be a written table.
+    """
+    bits = min(most_bits, 64 << max(0, ids.count() // 4).bit_length())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(pmod(xxhash64(doc_id), {bits}L), 64) as int))")
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False)) & F.col("doc_id").isNotNull()
+    return (rows.withColumn("word", F.shiftright(place, 6)).join(F.broadcast(words), "word", "left")
+            .select(*rows.columns, found.alias("possible")))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as UTF-8 bytes; a missing text is an empty one."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
