@@ -37,6 +37,10 @@ REFRESHED_TABLES = ("silver_sessions", "silver_laps", "gold_driver_stats", "gold
                     "gold_constructor_performance")
 
 
+# Laps and reporting tables are partitioned by season, so that one can be redone alone.
+SEASON = "year"
+
+
 @dataclass
 class RefreshResult:
     writes: list[WriteReport]
@@ -70,9 +74,9 @@ def ingest(spark: SparkSession, namespace: str, responses_path: str, seasons: Se
     """Fetch what is still pending (when a transport is given) and load the raw tables."""
     create_namespace(spark, namespace)
     if transport is not None:
-        try:
-            spark.read.schema(RESPONSES_SCHEMA).parquet(responses_path).limit(1).collect()
-        except Exception:
+        landed = spark._jvm.org.apache.hadoop.fs.Path(responses_path)
+        if not landed.getFileSystem(spark._jsc.hadoopConfiguration()).exists(landed):
+            # Nothing has landed yet.  Any other trouble with the folder is an error further on.
             spark.createDataFrame([], RESPONSES_SCHEMA).write.mode("append").parquet(responses_path)
         _fetch_pending(spark, responses_path, season_requests(spark, seasons), transport)
     writes = []
@@ -100,14 +104,25 @@ def ingest(spark: SparkSession, namespace: str, responses_path: str, seasons: Se
     return writes
 
 
+def reporting_tables(silver_laps: DataFrame, raw: RawTables, roster: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
+    """The reporting tables over ``silver_laps``, by name."""
+    race = silver.race_laps(silver_laps)
+    stops = gold.pit_stops_with_team(raw.pit_stops, roster, sessions)
+    return {
+        "gold_driver_stats": gold.driver_stats(race),
+        "gold_circuit_stats": gold.circuit_stats(race, gold.session_weather(raw.weather)),
+        "gold_constructor_performance": gold.constructor_performance(gold.team_pit_stats(stops), gold.team_lap_stats(race)),
+    }
+
+
 def rebuild(spark: SparkSession, namespace: str, raw: RawTables, table_format: str | None = None) -> RefreshResult:
     """Write the five cleaned and reporting tables of ``raw`` into ``namespace``."""
     create_namespace(spark, namespace)
     ns = namespace
     writes: list[WriteReport] = []
 
-    def write(df: DataFrame, name: str) -> DataFrame:
-        writes.append(replace_table(df, f"{ns}.{name}", table_format=table_format))
+    def write(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        writes.append(replace_table(df, f"{ns}.{name}", table_format=table_format, partition_by=partition_by))
         return spark.table(f"{ns}.{name}")
 
     sessions = write(silver.silver_sessions(raw.sessions, raw.meetings), "silver_sessions")
@@ -115,16 +130,12 @@ def rebuild(spark: SparkSession, namespace: str, raw: RawTables, table_format: s
     audit = Observation("lap_audit")
     enriched = silver.enriched_laps(raw.laps, roster, sessions).observe(
         audit, F.count(F.lit(1)).alias("raw_laps"), F.count_if(silver.is_valid_lap()).alias("kept_laps"))
-    laps = write(enriched.filter(silver.is_valid_lap()), "silver_laps")
+    laps = write(enriched.filter(silver.is_valid_lap()), "silver_laps", SEASON)
     counts = dict(audit.get)
     counts["dropped_laps"] = counts["raw_laps"] - counts["kept_laps"]
 
-    race = silver.race_laps(laps)
-    write(gold.driver_stats(race), "gold_driver_stats")
-    write(gold.circuit_stats(race, gold.session_weather(raw.weather)), "gold_circuit_stats")
-    stops = gold.pit_stops_with_team(raw.pit_stops, roster, sessions)
-    write(gold.constructor_performance(gold.team_pit_stats(stops), gold.team_lap_stats(race)),
-          "gold_constructor_performance")
+    for name, table in reporting_tables(laps, raw, roster, sessions).items():
+        write(table, name, SEASON)
     return RefreshResult(writes, counts)
 
 

@@ -200,6 +200,12 @@ def season_ingest(spark: SparkSession, folder: str, seasons: Sequence[int] = (20
     return ingest_seasons(spark, _responses(spark, folder), seasons, new_namespace(spark, "ingest"))
 
 
+def refresh_after_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Season pace per driver after re-fetched laps were merged and the seasons they touch redone."""
+    from pitwall.plans import refetch
+    return refetch.refresh_after_refetch(spark, RawTables.from_folder(spark, folder), _responses(spark, folder))
+
+
 # Data quality ---------------------------------------------------------------------
 
 def roster_conflicts(spark: SparkSession, folder: str) -> DataFrame:
