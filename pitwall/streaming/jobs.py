@@ -75,5 +75,5 @@ def streaming_weather_windows(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = run_folder(spark, "ingest_responses")
     stream = responses.read_responses_stream(spark, *landed_files(spark, folder, "api_responses"))
-    responses.start_decode(responses.decode_stream(stream, "laps"), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    responses.start_decode(stream, "laps", out, ckpt).awaitTermination()
+    return responses.decoded_records(spark, out, "laps")

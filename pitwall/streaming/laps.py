@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.plans.silver import enriched_laps, is_valid_lap
 from pitwall.schemas import LAPS_SCHEMA
-from pitwall.streaming.sinks import write_update_batches
+from pitwall.streaming.sinks import latest_by, write_update_batches
 
 
 def read_laps_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -62,7 +62,7 @@ def start_leaderboard(cleaned: DataFrame, output_path: str, checkpoint: str,
     """
     writer = (session_leaderboard(cleaned).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_update_batches(output_path)))
+              .foreachBatch(write_update_batches(output_path, latest_by("session_key", "driver_number"))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -1,10 +1,14 @@
 """Decoding landed laps responses as the fetcher appends them.
 
-Only a status-200 response whose body is a complete JSON array yields rows.  A request
-is decoded once: the first such response of each (endpoint, request_params) is kept by
-a streaming de-duplication, so a response landed twice is not decoded twice.  A
-fetcher does not retry a settled request, so that response is the request's final
-attempt.  Failed requests yield nothing and are left to the validation report.
+Nobody knows on arrival whether an attempt is a request's last one.  So the table shows each
+request by its largest attempt landed so far: a newer attempt replaces the rows of an
+older one, even if it brings none, and an older one that lands late changes nothing.
+
+Each micro-batch writes one row per request, with the decoded records as a list.  Bodies are
+never shuffled or kept in state: which attempt counts is decided from request and attempt
+numbers alone, within the batch when it is written and over all batches when the table is
+read.  Only a status-200 response whose body is a complete JSON array yields records; other
+requests are left to the validation report.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.schemas import ENDPOINT_FIELDS, RESPONSES_SCHEMA
-from pitwall.sources.responses import body_is_array, record_struct, typed
+from pitwall.sources.responses import REQUEST, body_is_array, record_struct, request_outcomes, typed
+from pitwall.streaming.sinks import MERGE_EVERY, read_updates, write_update_batches
 
 
 def read_responses_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -28,17 +33,35 @@ def read_responses_stream(spark: SparkSession, path: str, file_glob: str | None
     return reader.parquet(path)
 
 
-def decode_stream(responses: DataFrame, endpoint: str = "laps") -> DataFrame:
-    """Records of each request's usable response, typed as in the batch ingestion."""
-    usable = (responses.filter((F.col("endpoint") == endpoint) & (F.col("status") == 200) & body_is_array())
-              .dropDuplicates(["endpoint", "request_params"]))
-    records = usable.select(F.explode(F.from_json("body", T.ArrayType(record_struct(endpoint, False)))).alias("r"))
-    return records.select(*[typed(F.col(f"r.{name}"), dtype).alias(name) for name, dtype in ENDPOINT_FIELDS[endpoint]])
+def decoded_requests(responses: DataFrame, endpoint: str) -> DataFrame:
+    """One row per request of ``endpoint`` with its largest attempt and that attempt's records, NULL if it has none."""
+    landed = responses.filter(F.col("endpoint") == endpoint)
+    final = request_outcomes(landed).select("response_id")
+    usable = F.when((F.col("status") == 200) & body_is_array(), F.col("body"))
+    return landed.join(final, "response_id", "left_semi").select(
+        *REQUEST, "attempt", F.from_json(usable, T.ArrayType(record_struct(endpoint, False))).alias("records"))
+
+
+def largest_attempts(updates: DataFrame) -> DataFrame:
+    """Keeps the largest attempt of every request; of one that landed twice, the first landing."""
+    landing = F.struct(F.col("attempt"), (-F.col("batch_id")).alias("landed"))
+    final = (updates.groupBy(*REQUEST).agg(F.max(landing).alias("final"))
+             .select(*REQUEST, "final.attempt", (-F.col("final.landed")).alias("batch_id")))
+    return updates.join(final, [*REQUEST, "attempt", "batch_id"], "left_semi")
 
 
-def start_decode(decoded: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append decoded records to the raw table at ``output_path``."""
-    writer = decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+def start_decode(responses: DataFrame, endpoint: str, output_path: str, checkpoint: str, available_now: bool = True,
+                 merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Decode a stream of responses into the table at ``output_path``; read it with :func:`decoded_records`."""
+    write = write_update_batches(output_path, largest_attempts, merge_every)
+    writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write(decoded_requests(batch, endpoint), batch_id))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(output_path)
+    return writer.start()
+
+
+def decoded_records(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
+    """The records of every request as of now, typed as in the batch ingestion."""
+    records = largest_attempts(read_updates(spark, path)).select(F.explode("records").alias("r"))
+    return records.select(*[typed(F.col(f"r.{name}"), dtype).alias(name) for name, dtype in ENDPOINT_FIELDS[endpoint]])

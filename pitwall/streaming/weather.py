@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions import any_flag, half_up_mean, try_instant
 from pitwall.schemas import WEATHER_SCHEMA
-from pitwall.streaming.sinks import write_update_batches
+from pitwall.streaming.sinks import latest_by, write_update_batches
 
 
 def read_weather_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -47,7 +47,7 @@ def start_weather_windows(readings: DataFrame, output_path: str, checkpoint: str
                           available_now: bool = True) -> StreamingQuery:
     writer = (weather_windows(readings).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_update_batches(output_path)))
+              .foreachBatch(write_update_batches(output_path, latest_by("session_key", "window_start"))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
