@@ -115,14 +115,18 @@ def enriched_laps(laps: DataFrame, roster: DataFrame, silver_sessions_df: DataFr
         "lap_number": F.col("lap_number").cast("int"),
     })
     return typed.withColumns({
-        "lap_time_seconds": F.coalesce(
-            F.col("lap_duration"),
-            F.col("duration_sector_1") + F.col("duration_sector_2") + F.col("duration_sector_3"),
-        ),
+        "lap_time_seconds": lap_time(),
         "is_pit_lap": F.col("is_pit_out_lap").cast("int"),
     })
 
 
+def lap_time() -> Column:
+    """A raw lap's time in seconds: its duration or, when that is NULL, the sum of the three
+    sectors (NULL if any is NULL); NaN and infinities count as NULL."""
+    return F.coalesce(finite("lap_duration"),
+                      finite("duration_sector_1") + finite("duration_sector_2") + finite("duration_sector_3"))
+
+
 def is_valid_lap() -> Column:
     """The cleaning filter: a lap time exists and is above zero.  Slow laps stay."""
     return F.col("lap_time_seconds").isNotNull() & (F.col("lap_time_seconds") > 0)

@@ -31,9 +31,9 @@ RACE_POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
 SPRINT_POINTS = (8, 7, 6, 5, 4, 3, 2, 1)
 
 
-def _scale(points: Sequence[int]) -> Column:
+def points_for_position(points: Sequence[int]) -> Column:
     """Points for ``position`` on a scale (0 beyond its end)."""
-    return F.coalesce(F.try_element_at(F.array(*[F.lit(int(p)) for p in points]), F.col("position")), F.lit(0))
+    return F.coalesce(F.try_element_at(F.array(*[F.lit(int(p)) for p in points]), F.col("position").cast("int")), F.lit(0))
 
 
 def scored_results(silver_laps: DataFrame, silver_sessions: DataFrame,
@@ -45,7 +45,7 @@ def scored_results(silver_laps: DataFrame, silver_sessions: DataFrame,
     :func:`pitwall.plans.pace.fastest_lap_per_session`) scores them on top when it
     finished within the first ``fastest_lap_within`` places."""
     results = race_results(silver_laps, silver_sessions)
-    points = F.when(F.col("is_sprint") == 1, _scale(sprint_points)).otherwise(_scale(race_points))
+    points = F.when(F.col("is_sprint") == 1, points_for_position(sprint_points)).otherwise(points_for_position(race_points))
     if fastest_lap_points:
         fastest = fastest_lap_per_session(race_laps(silver_laps)).select(
             "session_key", F.col("driver_number").alias("_fastest_car"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import gold, silver, views
-from pitwall.sources.raw import RawTables
+from pitwall.sources.raw import RawTables, read_table
 
 LAP_PREVIEW_COLUMNS = ("session_key", "driver_number", "lap_number", "duration_sector_1",
                        "duration_sector_2", "duration_sector_3", "lap_duration", "is_pit_out_lap")
@@ -470,3 +470,41 @@ def grid_to_finish(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import podium
     layers = Layers.of(spark, folder)
     return podium.grid_to_finish(layers.silver_laps, layers.silver_sessions)
+
+
+# Traffic, forecasts and classifications ------------------------------------------------
+
+def clean_air_pace(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import traffic
+    return traffic.clean_air_pace(Layers.of(spark, folder).silver_laps)
+
+
+def lap_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import traffic
+    return traffic.lap_time_forecast(Layers.of(spark, folder).race_laps)
+
+
+def driver_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import strengths
+    return strengths.driver_strength_ratings(read_table(spark, folder, "bronze_session_results"), driver_roster(spark, folder))
+
+
+def standings_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import results
+    return results.standings_by_series(read_table(spark, folder, "bronze_series_calendar"),
+                                       read_table(spark, folder, "bronze_session_results"), driver_roster(spark, folder))
+
+
+def results_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import results
+    return results.results_reconciliation(read_table(spark, folder, "bronze_session_results"), RawTables.from_folder(spark, folder).laps)
+
+
+def raw_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import profile
+    return profile.raw_table_profile({name: read_table(spark, folder, name) for name in profile.PROFILED_TABLES})
+
+
+def team_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import profile
+    return profile.team_name_variants(RawTables.from_folder(spark, folder).drivers)

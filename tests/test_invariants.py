@@ -59,7 +59,7 @@ def test_joins_to_unique_keys_keep_row_counts(spark, odd):
 
 REPORTS = sorted(n for n, f in vars(reports).items()
                  if inspect.isfunction(f) and f.__module__ == reports.__name__ and not n.startswith("_")
-                 and n not in {"full_refresh", "podium_prediction", "driver_circuit_pace_model"})
+                 and n not in {"full_refresh", "podium_prediction", "driver_circuit_pace_model", "driver_strength_ratings"})
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "MapInPandas", "FlatMapGroupsInPandas")

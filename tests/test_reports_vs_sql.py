@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from pitwall import reports
-from pitwall.plans import gold_sql, ingest_sql, pace_sql, podium_sql, quality_sql, silver_sql, standings_sql, views_sql
+from pitwall.plans import gold_sql, ingest_sql, pace_sql, podium_sql, profile_sql, quality_sql, results_sql, silver_sql
+from pitwall.plans import standings_sql, traffic_sql, views_sql
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -80,6 +81,12 @@ CASES = {
     "grid_to_finish": podium_sql.GRID_TO_FINISH_SQL,
     "championship_standings": standings_sql.DRIVER_STANDINGS_SQL,
     "constructor_standings": standings_sql.CONSTRUCTOR_STANDINGS_SQL,
+    "clean_air_pace": traffic_sql.CLEAN_AIR_PACE_SQL,
+    "lap_time_forecast": traffic_sql.LAP_TIME_FORECAST_SQL,
+    "standings_by_series": results_sql.STANDINGS_BY_SERIES_SQL,
+    "results_reconciliation": results_sql.RESULTS_RECONCILIATION_SQL,
+    "raw_table_profile": profile_sql.RAW_TABLE_PROFILE_SQL,
+    "team_name_variants": profile_sql.TEAM_NAME_VARIANTS_SQL,
 }
 
 
