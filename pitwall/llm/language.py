@@ -10,7 +10,6 @@ of the language in question (loss-weighted decoding).
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from pitwall.llm.shared import column_values, record_batches
 
 FEATURES = 1 << 15
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -63,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score between 0 and 1, and whether a second language fits nearly as well."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False

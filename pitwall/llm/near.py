@@ -4,10 +4,11 @@
    many universal hash functions.  Documents with equal shingle sets become one class, so
    thousands of copies cost as much as one.
 2. Signatures are cut into bands.  In each band, documents with equal values meet in a
-   bucket; every member is compared with the bucket's smallest document, first by
-   signature, then on the full sets.  That is one pair per member, not all pairs.
+   bucket; every member is compared with the bucket's smallest document on the full sets.
+   That is one pair per member, not all pairs.
 3. Members that stay apart from the rest of their bucket could still match another member.
-   These few are compared with the whole bucket, in blocks of bounded size.
+   These few are compared with the whole bucket, first by signature, then on the full sets,
+   in blocks of a bounded number of documents.
 4. Confirmed links go through large-star and small-star steps.
 
 A pair at the threshold of 0.8 misses all 32 bands of 4 minima once in 20 million cases.

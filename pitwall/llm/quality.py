@@ -6,7 +6,7 @@ estimates how accurate each rule is without any labels, and a document is judged
 posterior probability that it is good, given all votes.
 
 All work on texts is done by built-in column functions.  The fit reads the counts of vote
-patterns, at most 3^rules rows whatever the size of the corpus.
+patterns, at most 3^7 rows whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -99,44 +99,58 @@ class Accuracy(NamedTuple):
     on_bad: float
 
 
+def vote_weights(accuracy: Accuracy) -> dict[int, float]:
+    """What a vote for, a vote against and an abstention add to the log odds of a good document."""
+    on_good, on_bad = accuracy
+    return {1: math.log(on_good / (1 - on_bad)), -1: math.log((1 - on_good) / on_bad), 0: 0.0}
+
+
 def posterior(accuracies: list[Accuracy], good_share: float) -> Column:
     """Probability that a document is good, given its votes.  An abstention says nothing."""
     odds = F.lit(math.log(good_share / (1 - good_share)))
-    for (name, *_), (on_good, on_bad) in zip(RULES, accuracies):
-        vote = F.col(f"vote_{name}")
-        odds += (F.when(vote > 0, math.log(on_good / (1 - on_bad)))
-                 .when(vote < 0, math.log((1 - on_good) / on_bad)).otherwise(0.0))
+    for (name, *_), accuracy in zip(RULES, accuracies):
+        vote, weights = F.col(f"vote_{name}"), vote_weights(accuracy)
+        odds += F.when(vote > 0, weights[1]).when(vote < 0, weights[-1]).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
-def fit_accuracies(patterns: DataFrame, rounds: int = 60, tolerance: float = 1e-4) -> tuple[list[Accuracy], float]:
-    """Each rule's accuracies and the share of good documents, from rows (votes..., n).
+def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 10_000,
+                   tolerance: float = 1e-6) -> tuple[list[Accuracy], float]:
+    """Each rule's accuracies and the share of good documents, from vote patterns and their numbers.
 
-    Expectation-maximisation, one aggregation over the patterns a round.  Rules are held to
-    be right on at least 0.9 of the good and 0.1 of the bad documents they vote on, and at
-    least half of the documents to be good.  So votes for a document never count against
-    it, and one against whom no rule votes is always kept.
+    Expectation-maximisation.  No rule is held to be worse than chance, and at least half of
+    the documents to be good.  So votes for a document never count against it, and one
+    against whom no rule votes is always kept.  An error is raised if ``rounds`` rounds don't
+    settle the estimates.
     """
     accuracies, good_share = [Accuracy(0.95, 0.5)] * len(RULES), 0.8
-    for _ in range(rounds):
-        good = F.col("n") * posterior(accuracies, good_share)
-        bad = F.col("n") - good
-        sums = [F.sum(good), F.sum("n")]
-        for name, *_ in RULES:
-            vote = F.col(f"vote_{name}")
-            sums += [F.sum(F.when(vote > 0, good)), F.sum(F.when(vote != 0, good)),
-                     F.sum(F.when(vote < 0, bad)), F.sum(F.when(vote != 0, bad))]
-        all_good, total, *seen = (x or 0.0 for x in patterns.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first())
-        if not total:
-            break
-        # One right and one wrong vote are added to each count, so no estimate is certain.
-        share = lambda right, votes: (right + 1) / (votes + 2)
-        fitted = [Accuracy(min(0.999, max(0.9, share(*seen[i:i + 2]))), min(0.99, max(0.1, share(*seen[i + 2:i + 4]))))
-                  for i in range(0, len(seen), 4)]
+    total = sum(n for _, n in patterns)
+    # One right and one wrong vote are added to each count, so no estimate is certain.
+    share = lambda right, votes: min(0.999, (right + 1) / (votes + 2))
+    for _ in range(rounds if total else 0):
+        weights = [vote_weights(accuracy) for accuracy in accuracies]
+        start = math.log(good_share / (1 - good_share))
+        all_good, seen = 0.0, [[0.0] * 4 for _ in RULES]
+        for votes, n in patterns:
+            good = n / (1 + math.exp(-start - sum(weight[vote] for weight, vote in zip(weights, votes))))
+            all_good += good
+            for sums, vote in zip(seen, votes):
+                if vote:
+                    sums[0] += good * (vote > 0)
+                    sums[1] += good
+                    sums[2] += (n - good) * (vote < 0)
+                    sums[3] += n - good
+        fitted = []
+        for sums in seen:
+            on_good = max(0.5, share(*sums[:2]))
+            fitted.append(Accuracy(on_good, max(1 - on_good, share(*sums[2:]))))
         moved = max(abs(a - b) for old, new in zip(accuracies, fitted) for a, b in zip(old, new))
         accuracies, good_share = fitted, min(0.99, max(0.5, all_good / total))
         if moved < tolerance:
             break
+    else:
+        if total:
+            raise RuntimeError(f"the accuracies of the rules didn't settle in {rounds} rounds")
     return accuracies, good_share
 
 
@@ -154,8 +168,8 @@ def judged_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int
     voted = staged(measures.select("*", *votes), "votes")
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     # Documents that fail anyway would only teach the fit what the two limits already know.
-    patterns = voted.filter(~base_failed).groupBy(*(f"vote_{name}" for name, *_ in RULES)).agg(F.count(F.lit(1)).alias("n"))
-    accuracies, good_share = fit_accuracies(staged(patterns.coalesce(1), "vote-patterns"))
-    return voted.select(
-        *measures.columns, base_failed.alias("base_failed"), posterior(accuracies, good_share).alias("posterior")
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= 0.5))
+    patterns = voted.filter(~base_failed).groupBy(*(f"vote_{name}" for name, *_ in RULES)).count().collect()
+    accuracies, good_share = fit_accuracies([(tuple(votes), n) for *votes, n in sorted(patterns)])
+    kept = ~F.col("base_failed") & (F.col("posterior") >= 0.5)
+    return (voted.select("*", base_failed.alias("base_failed"), posterior(accuracies, good_share).alias("posterior"))
+            .select(*measures.columns[:6], "base_failed", kept.alias("kept"), "posterior", *measures.columns[6:]))

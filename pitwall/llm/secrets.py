@@ -10,8 +10,10 @@ model clearly, the token is reported too.
 from __future__ import annotations
 
 import hashlib
+import importlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,13 @@ KINDS = ("assign", "access", "hex", "random")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Ordinary words for training; as short as words are, since long ones are rare.
 WORD = re.compile(r"[A-Za-z0-9_-]{4,}")
+#: Modules of Python's standard library whose names are samples of identifiers.
+IDENTIFIERS_OF = (
+    "ast asyncio collections configparser csv datetime decimal email.message errno functools http.client inspect json "
+    "logging.handlers os pathlib pickle signal socket ssl statistics string subprocess tarfile threading tokenize typing "
+    "unittest.mock urllib.request zipfile").split()
+#: How much each training sample counts, in transitions, whatever its size.
+WEIGHTS = {"random": 5_000, "words": 60_000, "identifiers": 60_000, "dates": 6_000, "rules": 10_000}
 
 
 class Span(NamedTuple):
@@ -63,13 +72,42 @@ def transitions(tokens: list[str]) -> np.ndarray:
     return np.bincount(steps[(codes[:-1] != 32) & (codes[1:] != 32)], minlength=128 * 128)
 
 
+def compounds(words: list[str]) -> list[str]:
+    """Words joined by four, as identifiers, paths and titles in links are made of them."""
+    found = []
+    for i in range(0, len(words) - 3, 4):
+        four = words[i:i + 4]
+        lower = "_".join(four).lower()
+        found += [lower, lower.upper(), lower.replace("_", "-"), lower.replace("_", "/"), "".join(map(str.capitalize, four))]
+    return found
+
+
+@lru_cache(maxsize=1)
+def ordinary_samples() -> dict[str, np.ndarray]:
+    """Transitions in long tokens that any corpus may hold: identifiers, dates and numbers, and ruled lines."""
+    names = set()
+    for module in map(importlib.import_module, IDENTIFIERS_OF):
+        names |= set(vars(module)).union(*(dir(value) for value in vars(module).values() if isinstance(value, type)))
+    dates = [f"{year}-{month:02d}-{day:02d}" for year in range(1990, 2040) for month in range(1, 13) for day in range(1, 29)]
+    return {"identifiers": transitions(sorted(name for name in names if not name.startswith("__"))),
+            "dates": transitions([*dates, *["0123456789"] * 3000]), "rules": transitions([mark * 40 for mark in "-=_+/"])}
+
+
+def weighed(name: str, counts: np.ndarray) -> np.ndarray:
+    return counts * (WEIGHTS[name] / max(1, counts.sum()))
+
+
 class RandomnessModel:
-    """Log-likelihood ratio per character of a random string against ordinary text."""
+    """Log-likelihood ratio per character of a random string against ordinary text.
+
+    ``random`` and ``words`` are transitions of known secrets and of a corpus' own words.
+    """
 
-    def __init__(self, random: np.ndarray, ordinary: np.ndarray, threshold: float = 0.25):
-        self.known = bool(random.sum() and ordinary.sum())
+    def __init__(self, random: np.ndarray, words: np.ndarray, threshold: float = 0.25):
+        self.known = bool(random.sum())
         self.threshold = threshold
-        self.ratio = (_log_probabilities(random) - _log_probabilities(ordinary)).ravel()
+        ordinary = sum(weighed(name, counts) for name, counts in {"words": words, **ordinary_samples()}.items())
+        self.ratio = (_log_probabilities(weighed("random", random)) - _log_probabilities(ordinary)).ravel()
 
     def spans(self, text: str, taken: list[Span]) -> list[Span]:
         """Long tokens that look random and overlap none of the spans in ``taken``."""
@@ -94,9 +132,9 @@ def trained_model(docs: DataFrame, training_documents: int = 50_000, threshold:
     """Fit both Markov models on a sample of about ``training_documents`` documents.
 
     The labels come from the fixed patterns: the values they find are samples of random
-    strings, the other words samples of ordinary ones.  Long tokens teach nothing, since they
-    may be the secrets to be found.  Only two tables of 128 x 128 counts
-    leave each task.  Documents are chosen by a hash of their doc_id.
+    strings, the other words samples of ordinary ones, also joined as in identifiers.  Long
+    tokens teach nothing, since they may be the secrets to be found.  Only two tables of
+    128 x 128 counts leave each task.  Documents are chosen by a hash of their doc_id.
     """
     share = min(1.0, training_documents / max(1, docs.count()))
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -112,7 +150,8 @@ def trained_model(docs: DataFrame, training_documents: int = 50_000, threshold:
                 for s in spans:
                     plain.append(text[last:s.start])
                     last = max(last, s.end)
-                tables[False] += transitions(WORD.findall(TOKEN.sub(" ", " ".join([*plain, (text or "")[last:]]))))
+                words = WORD.findall(TOKEN.sub(" ", " ".join([*plain, (text or "")[last:]])))
+                tables[False] += transitions(words + compounds(sorted(set(words))))
         for label, table in tables.items():
             steps = np.flatnonzero(table)
             yield pa.record_batch([pa.array(np.full(len(steps), label)), pa.array(steps), pa.array(table[steps])],
@@ -128,15 +167,15 @@ def trained_model(docs: DataFrame, training_documents: int = 50_000, threshold:
 def secret_spans(docs: DataFrame, model: RandomnessModel | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with the secrets in its whole text.
 
-    Returns doc_id, the numbers n_assign, n_access, n_hex and n_random, base_sha256 (of the
-    pattern spans) and spans (all of them), both written as kind:start:end in code points and
-    joined by commas.  NULL and empty texts have no spans; repeated rows are scanned alike.
+    Returns doc_id, the numbers n_assign, n_access and n_hex, base_sha256 (of the pattern spans)
+    and spans (all of them), both written as kind:start:end in code points and joined by
+    commas, and n_random.  NULL and empty texts have no spans; repeated rows are scanned alike.
     Other columns of ``docs`` are ignored.  Without known secrets to learn from, the model
     reports nothing.
     """
     model = model or trained_model(docs)
-    schema = pa.schema([("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in KINDS),
-                        ("base_sha256", pa.string()), ("spans", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in KINDS[:-1]),
+                        ("base_sha256", pa.string()), ("spans", pa.string()), ("n_random", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -144,12 +183,12 @@ def secret_spans(docs: DataFrame, model: RandomnessModel | None = None) -> DataF
                 text = text or ""
                 base = pattern_spans(text)
                 spans = in_order(base + model.spans(text, base))
-                numbers = (sum(s.kind == kind for s in spans) for kind in KINDS)
-                yield doc_id, *numbers, hashlib.sha256(as_text(base).encode()).hexdigest(), as_text(spans)
+                *numbers, n_random = (sum(s.kind == kind for s in spans) for kind in KINDS)
+                yield doc_id, *numbers, hashlib.sha256(as_text(base).encode()).hexdigest(), as_text(spans), n_random
 
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: record_batches(rows(batches), schema),
-        "doc_id long, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_random long")
 
 
 def redacted(docs: DataFrame, model: RandomnessModel | None = None, mask: str = "[secret]") -> DataFrame:
