@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import any_flag
+from pitwall.functions.metrics import MEASURE_TYPE
 from pitwall.plans.silver import RACE
 from pitwall.session import ensure_checkpoint_dir
 
@@ -41,7 +42,7 @@ def race_results(silver_laps: DataFrame, silver_sessions: DataFrame) -> DataFram
         F.min("lap_time_seconds").alias("_t"), F.min("driver_name").alias("driver_name"),
         F.min("team_name").alias("team_name"))
     per_car = per_lap.groupBy("session_key", "driver_number").agg(
-        F.count(F.lit(1)).alias("laps_completed"), F.sum("_t").alias("race_time"),
+        F.count(F.lit(1)).alias("laps_completed"), F.sum(F.col("_t").cast(MEASURE_TYPE)).cast("double").alias("race_time"),
         F.min("driver_name").alias("driver_name"), F.min("team_name").alias("team_name"))
     order = Window.partitionBy("session_key").orderBy(F.desc("laps_completed"), "race_time", "driver_number")
     starts = silver_sessions.groupBy("session_key").agg(

@@ -7,7 +7,7 @@ WITH per_lap AS (SELECT session_key, driver_number, lap_number, min(lap_time_sec
                         min(driver_name) AS driver_name, min(team_name) AS team_name
                  FROM silver_laps WHERE session_type = 'Race' AND lap_number IS NOT NULL
                  GROUP BY session_key, driver_number, lap_number),
-per_car AS (SELECT session_key, driver_number, count(*) AS laps_completed, sum(t) AS race_time,
+per_car AS (SELECT session_key, driver_number, count(*) AS laps_completed, CAST(sum(CAST(t AS DECIMAL(18,6))) AS DOUBLE) AS race_time,
                    min(driver_name) AS driver_name, min(team_name) AS team_name
             FROM per_lap GROUP BY session_key, driver_number),
 starts AS (SELECT session_key, min(meeting_key) AS meeting_key, min(year) AS year FROM silver_sessions
