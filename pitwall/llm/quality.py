@@ -154,12 +154,12 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 10
     return accuracies, good_share
 
 
-def judged_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def judged_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, least_posterior: float = 0.1) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): measures, base_failed, posterior, kept.
 
     ``base_failed`` marks documents of fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` percent repeated words; they are never kept.  Any other is kept
-    when it is more likely good than not.  NULL and empty texts have no words and fail.
+    unless the chance that it is good is below ``least_posterior``: doubtful ones stay.  NULL and empty texts have no words and fail.
     Repeated rows are judged alike, other columns of ``docs`` are ignored.
     """
     measures = text_measures(docs)
@@ -170,6 +170,6 @@ def judged_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int
     # Documents that fail anyway would only teach the fit what the two limits already know.
     patterns = voted.filter(~base_failed).groupBy(*(f"vote_{name}" for name, *_ in RULES)).count().collect()
     accuracies, good_share = fit_accuracies([(tuple(votes), n) for *votes, n in sorted(patterns)])
-    kept = ~F.col("base_failed") & (F.col("posterior") >= 0.5)
+    kept = ~F.col("base_failed") & (F.col("posterior") >= least_posterior)
     return (voted.select("*", base_failed.alias("base_failed"), posterior(accuracies, good_share).alias("posterior"))
             .select(*measures.columns[:6], "base_failed", kept.alias("kept"), "posterior", *measures.columns[6:]))
