@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,9 +129,12 @@ def podium_prediction(silver_laps: DataFrame, silver_sessions: DataFrame, test_y
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
     train = feats.filter(F.col("year") < test_year)
-    fitted = pipeline.fit(train)
-    scored = fitted.transform(feats).withColumn(
-        "podium_probability", vector_to_array(F.col("probability")).getItem(1))
+    imputer, _, regression = pipeline.fit(train).stages
+    # The fitted regression refers to the session and cannot be sent to tasks in every session; its formula can.
+    odds = F.lit(regression.intercept)
+    for name, weight in zip(imputed, regression.coefficients.toArray().tolist()):
+        odds += F.lit(weight) * F.col(name)
+    scored = imputer.transform(feats).withColumn("podium_probability", 1 / (1 + F.exp(-odds)))
     in_race = Window.partitionBy("session_key").orderBy(F.desc("podium_probability"), "driver_number")
     return scored.select(
         "session_key", "driver_number", "driver_name", "team_name", "year", "position",

@@ -5,10 +5,15 @@ from __future__ import annotations
 
 import collections
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from pitwall import reports
 
 
 def test_podium_prediction_structure_and_held_out_ranking(spark, odd):
+    # A session that has observed a write can't send objects to tasks that refer to it.
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
     rows = reports.podium_prediction(spark, odd).collect()
     per_race = collections.defaultdict(list)
     for r in rows:
