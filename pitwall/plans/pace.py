@@ -9,6 +9,8 @@ aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -331,16 +333,20 @@ def lap_time_histogram(race_laps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("laps"))
 
 
-def lap_weather_asof(race_silver_laps: DataFrame, weather: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Every race lap with a start time, with the latest weather reading at or before it."""
+def lap_weather_asof(race_silver_laps: DataFrame, weather: DataFrame, bucket_seconds: int = 3600,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Every race lap with a start time, with the latest weather reading at or before it.
+
+    The lap columns in ``keep`` follow the others.
+    """
     laps = race_silver_laps.filter(F.col("date_start").isNotNull()).select(
-        *CAR, "lap_number", instant("date_start").alias("lap_start"), T)
+        *CAR, "lap_number", instant("date_start").alias("lap_start"), T, *keep)
     readings = weather.select("session_key", instant("date").alias("reading_time"),
                               "air_temperature", "track_temperature", "rainfall")
     joined = asof_join(laps, readings, ["session_key"], "lap_start", "reading_time",
                        ["air_temperature", "track_temperature", "rainfall"], bucket_seconds=bucket_seconds)
     return joined.select(*CAR, "lap_number", "lap_start", T, "reading_time", "air_temperature",
-                         "track_temperature", "rainfall")
+                         "track_temperature", "rainfall", *keep)
 
 
 def sector_leaders(race_laps: DataFrame) -> DataFrame:

@@ -54,3 +54,35 @@ FROM (SELECT *, CASE WHEN position IS NOT NULL AND feed_laps > 0 THEN CAST(1 + (
                    AND (o.feed_laps > b.feed_laps OR (o.feed_laps = b.feed_laps AND o.feed_time_sec < b.feed_time_sec))) AS INTEGER)
              END AS feed_position
       FROM both_results b)""", "both_results")
+
+o.cte("session_rounds", """
+SELECT session_key, series_key, season, min(round_number) AS round_number FROM bronze_series_calendar
+GROUP BY session_key, series_key, season HAVING min(round_number) IS NOT NULL""")
+o.cte("round_scorings", """
+SELECT * FROM (SELECT DISTINCT session_key, series_key, season, scoring FROM bronze_series_calendar)
+JOIN session_rounds USING (session_key, series_key, season)""", ("session_rounds",))
+o.cte("title_totals", """
+SELECT r.series_key, r.season, r.round_number, s.driver_name,
+       CAST(coalesce(sum(s.points) FILTER (s.round_number <= r.round_number), 0) AS BIGINT) AS points,
+       count(*) FILTER (s.round_number <= r.round_number AND s.scoring = 'full' AND s.position = 1) AS wins,
+       count(*) FILTER (s.round_number <= r.round_number AND s.scoring = 'full' AND s.position = 2) AS seconds,
+       count(*) FILTER (s.round_number <= r.round_number AND s.scoring = 'full' AND s.position = 3) AS thirds
+FROM (SELECT DISTINCT series_key, season, round_number FROM session_rounds) r
+JOIN (SELECT *, coalesce(CASE scoring WHEN 'full' THEN [25, 18, 15, 12, 10, 8, 6, 4, 2, 1][position]
+                                      WHEN 'sprint' THEN [8, 7, 6, 5, 4, 3, 2, 1][position] END, 0) AS points
+      FROM round_scorings JOIN classified_drivers USING (session_key)) s
+  ON s.series_key = r.series_key AND s.season = r.season
+GROUP BY r.series_key, r.season, r.round_number, s.driver_name""", ("round_scorings", "classified_drivers"))
+o.cte("title_chances", """
+SELECT *, points + coalesce((SELECT CAST(sum(CASE scoring WHEN 'full' THEN 25 WHEN 'sprint' THEN 8 ELSE 0 END) AS BIGINT)
+                             FROM round_scorings c WHERE c.series_key = t.series_key AND c.season = t.season
+                               AND c.round_number > t.round_number), 0) AS max_points
+FROM title_totals t""", ("title_totals",))
+
+TITLE_RACE_SQL = o.with_ctes("""
+SELECT *, count(*) FILTER (in_contention) OVER (PARTITION BY series_key, season, round_number) = 1 AS title_decided
+FROM (SELECT series_key, season, round_number, driver_name, points,
+             CAST(rank() OVER (PARTITION BY series_key, season, round_number
+                               ORDER BY points DESC, wins DESC, seconds DESC, thirds DESC) AS INTEGER) AS championship_position,
+             max_points, max_points >= max(points) OVER (PARTITION BY series_key, season, round_number) AS in_contention
+      FROM title_chances)""", "title_chances")

@@ -508,3 +508,39 @@ def raw_table_profile(spark: SparkSession, folder: str) -> DataFrame:
 def team_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     from pitwall.plans import profile
     return profile.team_name_variants(RawTables.from_folder(spark, folder).drivers)
+
+
+def title_race(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import results
+    return results.title_race(read_table(spark, folder, "bronze_series_calendar"),
+                              read_table(spark, folder, "bronze_session_results"), driver_roster(spark, folder))
+
+
+def podium_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training table of podium models into a fresh namespace and return it."""
+    from pitwall.plans import features
+    from pitwall.sinks.tables import new_namespace, replace_table
+    layers = Layers.of(spark, folder)
+    table = f"{new_namespace(spark, 'features')}.podium_features"
+    replace_table(features.podium_features(read_table(spark, folder, "bronze_session_results"), layers.raw.sessions, layers.roster,
+                                           layers.silver_laps), table)
+    return spark.table(table)
+
+
+# Strategy, conditions and changes -------------------------------------------------------
+
+def undercut_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import strategy
+    raw = RawTables.from_folder(spark, folder)
+    return strategy.undercut_attempts(raw.laps, raw.pit_stops, raw.sessions)
+
+
+def weather_impact(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import conditions
+    layers = Layers.of(spark, folder)
+    return conditions.weather_impact(layers.silver_laps, layers.raw.weather)
+
+
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from pitwall.plans import changes
+    return changes.report_changes(RawTables.from_folder(spark, folder), _responses(spark, folder))

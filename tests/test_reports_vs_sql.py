@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from pitwall import reports
-from pitwall.plans import gold_sql, ingest_sql, pace_sql, podium_sql, profile_sql, quality_sql, results_sql, silver_sql
-from pitwall.plans import standings_sql, traffic_sql, views_sql
+from pitwall.plans import changes_sql, features_sql, gold_sql, ingest_sql, pace_sql, podium_sql, profile_sql, quality_sql
+from pitwall.plans import results_sql, silver_sql, standings_sql, strategy_sql, traffic_sql, views_sql
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -87,6 +87,10 @@ CASES = {
     "results_reconciliation": results_sql.RESULTS_RECONCILIATION_SQL,
     "raw_table_profile": profile_sql.RAW_TABLE_PROFILE_SQL,
     "team_name_variants": profile_sql.TEAM_NAME_VARIANTS_SQL,
+    "title_race": results_sql.TITLE_RACE_SQL,
+    "podium_features": features_sql.PODIUM_FEATURES_SQL,
+    "undercut_attempts": strategy_sql.UNDERCUT_ATTEMPTS_SQL,
+    "report_changes": changes_sql.REPORT_CHANGES_SQL,
 }
 
 
