@@ -4,14 +4,15 @@
    many universal hash functions.  Documents with equal shingle sets become one class, so
    thousands of copies cost as much as one.
 2. Signatures are cut into bands.  In each band, documents with equal values meet in a
-   bucket; every member is compared with the bucket's smallest document on the full sets.
-   That is one pair per member, not all pairs.
+   bucket; every member is compared with the bucket's smallest document, first by
+   signature, then on the full sets.  That is one pair per member, not all pairs.
 3. Members that stay apart from the rest of their bucket could still match another member.
-   These few are compared with the whole bucket, first by signature, then on the full sets,
-   in blocks of a bounded number of documents.
+   These few are compared with the whole bucket in the same way, in blocks of a bounded
+   number of documents and shingles.
 4. Confirmed links go through large-star and small-star steps.
 
-A pair at the threshold of 0.8 misses all 32 bands of 4 minima once in 20 million cases.
+A pair at the threshold of 0.8 misses all 32 bands of 4 minima once in 20 million cases, and
+fails the check of signatures about as rarely.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import star_components
-from pitwall.llm.shared import column_values, record_batches, staged, whole_text
+from pitwall.llm.shared import column_values, possible_members, record_batches, staged, whole_text
 
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
-#: Signatures that agree less than this are further from the threshold than four standard errors.
-SIGNATURE_MARGIN = 0.14
-FILTER_WORDS = 1 << 16
-QUERY_BLOCK, TARGET_BLOCK = 256, 2048
+#: Signatures may agree this much less than the threshold asks for: more than five standard errors.
+SIGNATURE_MARGIN = 0.2
+#: What a block of documents that ask, or that answer, holds on average at most.
+QUERY_BLOCK, TARGET_BLOCK, BLOCK_SHINGLES = 256, 2048, 1 << 22
 
 
 class WordHashes(dict):
@@ -115,33 +116,31 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(buckets.view(np.int64)), pa.array(doc_ids)], names=["bucket", "doc_id"])
 
 
-def _filter_bits(ids: DataFrame) -> np.ndarray:
-    """A bit map of hashed ids, 512 KB at any size: most other documents can be told by it."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
-    words = (ids.groupBy((F.shiftright(place, 6)).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")).alias("bits")).collect())
-    bits = np.zeros(FILTER_WORDS, np.int64)
-    for word, value in words:
-        bits[word] = value
-    return bits
+def _alike_pairs(threshold: int):
+    """Keeps the pairs (doc_id, hub) whose signatures agree well enough for a link."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                own, other = (np.frombuffer(b"".join(column_values(batch, name)), np.uint32).reshape(-1, HASHES)
+                              for name in ("minima", "hub_minima"))
+                alike = (own == other).mean(axis=1) >= threshold / 100 - SIGNATURE_MARGIN
+                yield batch.select(["doc_id", "hub"]).filter(pa.array(alike))
+
+    return pairs
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
     """(doc_id, shingles) of the documents in ``ids``, and of a few others."""
-    shared = docs.sparkSession.sparkContext.broadcast(_filter_bits(ids))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
     schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            places = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            found = (shared.value[places >> 6] >> (places & 63)) & 1
-            texts = batch.column(1)
-            for i in np.flatnonzero(found).tolist():
-                yield batch.column(0)[i].as_py(), shingle_set(texts[i].as_py(), words_each).view(np.int64)
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                yield doc_id.as_py(), shingle_set(text.as_py(), words_each).view(np.int64)
 
-    return docs.select("doc_id", whole_text().alias("text"), place.alias("place")).mapInArrow(
-        lambda batches: record_batches(rows(batches), schema, 512), "doc_id long, shingles array<long>")
+    possible = possible_members(docs.select("doc_id", whole_text().alias("text")), ids).filter("possible").drop("possible")
+    return possible.mapInArrow(lambda batches: record_batches(rows(batches), schema, 512), "doc_id long, shingles array<long>")
 
 
 def _numbers(count: str) -> Column:
@@ -149,22 +148,24 @@ def _numbers(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _left_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _left_apart(buckets: DataFrame, components: DataFrame, sizes: DataFrame) -> DataFrame:
     """Documents to compare again: (family, block, doc_id, component, asks).
 
     A bucket of three or more whose members are not all connected names a family, its most
     common component.  Members outside it ask, in blocks; all members answer, in blocks.
+    ``sizes`` (doc_id, n_shingles) keeps the blocks of long documents small.
     """
     labelled = (buckets.join(components, F.col("doc_id") == F.col("node"), "left")
                 .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     open_buckets = (labelled.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
                                                    F.max("component").alias("high"), F.mode("component", True).alias("family"))
                     .filter("size > 2 and low != high").select("bucket", "family"))
-    members = staged(labelled.join(open_buckets, "bucket").select("family", "doc_id", "component").distinct(), "apart")
+    members = staged(labelled.join(open_buckets, "bucket").select("family", "doc_id", "component").distinct()
+                     .join(sizes, "doc_id"), "apart")
     asks = F.col("component") != F.col("family")
     blocks = members.groupBy("family").agg(
-        F.ceil(F.count_if(asks) / QUERY_BLOCK).alias("ask_blocks"),
-        F.ceil(F.count(F.lit(1)) / TARGET_BLOCK).alias("answer_blocks"))
+        F.ceil(F.greatest(F.count_if(asks) / QUERY_BLOCK, F.sum(F.when(asks, F.col("n_shingles"))) / BLOCK_SHINGLES)).alias("ask_blocks"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / TARGET_BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("answer_blocks"))
     members = members.join(blocks, "family")
     place = F.xxhash64("doc_id")
     asking = members.filter(asks).select(
@@ -214,17 +215,19 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, threshold: int = 80) -
     signed = staged(docs.select("doc_id", whole_text().alias("text")).mapInArrow(
         _signatures(words_each), "doc_id long, n_shingles long, digest binary, minima binary"), "signatures")
     classes = staged(signed.filter("digest is not null and doc_id is not null").groupBy("digest")
-                     .agg(F.min("doc_id").alias("class_id"), F.min_by("minima", "doc_id").alias("minima")), "classes")
+                     .agg(F.min("doc_id").alias("class_id"), F.min_by("minima", "doc_id").alias("minima"),
+                          F.min("n_shingles").alias("n_shingles")), "classes")
     minima = classes.select(F.col("class_id").alias("doc_id"), "minima")
 
     banded = minima.mapInArrow(_bands, "bucket long, doc_id long")
     hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = staged(banded.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
 
-    pairs = buckets.filter("doc_id != hub").select("doc_id", "hub").distinct()
-    involved = buckets.select("doc_id").distinct()
-    sets = staged(_sets_of(docs, involved, words_each).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .join(minima.dropDuplicates(["doc_id"]), "doc_id"), "shingle-sets")
+    involved = staged(buckets.select("doc_id").distinct().join(minima.dropDuplicates(["doc_id"]), "doc_id"), "involved")
+    pairs = (buckets.filter("doc_id != hub").select("doc_id", "hub").distinct().join(involved, "doc_id")
+             .join(involved.select(F.col("doc_id").alias("hub"), F.col("minima").alias("hub_minima")), "hub")
+             .mapInArrow(_alike_pairs(threshold), "doc_id long, hub long"))
+    sets = staged(_sets_of(docs, involved.select("doc_id"), words_each).dropDuplicates(["doc_id"]).join(involved, "doc_id"), "shingle-sets")
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     linked = staged(
         pairs.join(sets.select("doc_id", "shingles"), "doc_id")
@@ -232,7 +235,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, threshold: int = 80) -
         .filter(100 * common >= threshold * (F.size("shingles") + F.size("hub_shingles") - common))
         .select(F.col("doc_id").alias("u"), F.col("hub").alias("v")), "links")
 
-    apart = _left_apart(buckets, star_components(linked))
+    sizes = classes.groupBy(F.col("class_id").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"))
+    apart = _left_apart(buckets, star_components(linked), sizes)
     late = apart.join(sets, "doc_id").groupBy("family", "row", "col").applyInArrow(_compare_block(threshold), "u long, v long")
     components = star_components(linked.unionByName(late))
     by_class = (classes.join(components, F.col("class_id") == F.col("node"), "left")

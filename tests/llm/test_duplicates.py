@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from pitwall.llm import near
 from pitwall.llm.components import star_components
 from pitwall.llm.exact import exact_duplicates
 from pitwall.llm.near import near_duplicates
@@ -51,6 +52,13 @@ def test_near_duplicates_find_every_link(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_in_blocks_bounded_by_shingles(spark, monkeypatch):
+    rows = family(random.Random(8), 1, 120, 150, 0.3)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 1000)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_components(rows, 2)
+
+
 def test_near_duplicates_odd_rows(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     got = sorted(near_duplicates(docs).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
