@@ -134,14 +134,21 @@ def received_fields(responses: DataFrame) -> DataFrame:
         "endpoint", "field", "records", "present", "non_null", "value_types")
 
 
-def further_fields(responses: DataFrame, endpoint: str, known: dict[str, T.DataType]) -> list[tuple[str, T.DataType]]:
-    """Received keys of ``endpoint`` that are not declared, with a column type for each.
+def received_shapes(responses: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """The keys received from each endpoint, in order, with the SQL type that holds all values of the key."""
+    found: dict[str, list[tuple[str, str]]] = {}
+    for endpoint, name, shape in _fields_with_shape(responses).select("endpoint", "field", "shape").orderBy("endpoint", "field").collect():
+        found.setdefault(endpoint, []).append((name, shape))
+    return found
+
+
+def further_fields(received: dict[str, list[tuple[str, str]]], endpoint: str, known: dict[str, T.DataType]) -> list[tuple[str, T.DataType]]:
+    """Keys of ``endpoint`` in :func:`received_shapes` that are not declared, with a column type for each.
 
     Types come from ``known``, then from the feed's documented fields, then from the values:
     objects, lists and mixed values are kept as their JSON text.
     """
     declared = {name for name, _ in ENDPOINT_FIELDS[endpoint]}
-    found = _fields_with_shape(responses.filter(F.col("endpoint") == endpoint)).select("field", "shape").orderBy("field").collect()
 
     def column_type(name: str, shape: str) -> T.DataType:
         if name in known or name in FEED_FIELD_TYPES:
@@ -150,7 +157,7 @@ def further_fields(responses: DataFrame, endpoint: str, known: dict[str, T.DataT
             return T.DoubleType()
         return {"BIGINT": T.LongType(), "BOOLEAN": T.BooleanType()}.get(shape, T.StringType())
 
-    return [(name, column_type(name, shape)) for name, shape in found if name not in declared]
+    return [(name, column_type(name, shape)) for name, shape in received.get(endpoint, []) if name not in declared]
 
 
 def column_names(fields: list[str]) -> list[str]:
