@@ -22,6 +22,7 @@ from pitwall.llm.shared import staged
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+DOCUMENTS_PER_ADDED_VOTE = 10_000
 #: Each rule: its name, when it votes for a document, and when against.
 RULES = (
     ("symbols", "n_symbols * 50 <= n_words", "n_symbols * 10 > n_words"),
@@ -121,12 +122,14 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 10
     Expectation-maximisation.  No rule is held to be worse than chance, and at least half of
     the documents to be good.  So votes for a document never count against it, and one
     against whom no rule votes is always kept.  An error is raised if ``rounds`` rounds don't
-    settle the estimates.
+    settle the estimates; their number depends on the shares of the patterns, not on the corpus size.
     """
     accuracies, good_share = [Accuracy(0.95, 0.5)] * len(RULES), 0.8
     total = sum(n for _, n in patterns)
-    # One right and one wrong vote are added to each count, so no estimate is certain.
-    share = lambda right, votes: min(0.999, (right + 1) / (votes + 2))
+    # Right and wrong votes are added to each count, so no estimate is certain.  They grow with the
+    # corpus: beside millions of documents a single vote would let rare patterns drift for ever.
+    added = max(1, total / DOCUMENTS_PER_ADDED_VOTE)
+    share = lambda right, votes: min(0.999, (right + added) / (votes + 2 * added))
     for _ in range(rounds if total else 0):
         weights = [vote_weights(accuracy) for accuracy in accuracies]
         start = math.log(good_share / (1 - good_share))

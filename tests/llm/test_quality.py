@@ -37,6 +37,15 @@ def test_an_unsettled_fit_is_an_error_and_no_documents_are_none():
     assert fit_accuracies([])[1] == 0.8
 
 
+def test_fit_settles_on_millions_of_documents():
+    thousands = {(-1, 1, 1, 1, -1, 1, 0): 26, (-1, 1, 1, 1, -1, 1, 1): 140, (1, 1, -1, 0, 1, 1, 1): 16, (1, 1, 0, 0, 1, 1, 1): 57,
+                 (1, 1, 1, 0, 1, 1, 1): 39, (1, 1, 1, 1, -1, 1, 1): 37, (1, 1, 1, 1, 0, 1, 1): 49, (1, 1, 1, 1, 1, 1, 1): 2600}
+    fits = [fit_accuracies([(votes, n * size) for votes, n in thousands.items()], rounds=1000) for size in (10, 1000, 100_000)]
+    for accuracies, good_share in fits:
+        assert good_share == pytest.approx(fits[0][1], abs=1e-5)
+        assert [tuple(each) for each in accuracies] == [pytest.approx(tuple(each), abs=1e-5) for each in fits[0][0]]
+
+
 def test_measures_equal_brute_force(spark):
     draw = random.Random(7)
     bits = ["a", "b", "É", "日本", "#", "$%", "\x0b", "\x85", "<|>", "word", "Word"]
