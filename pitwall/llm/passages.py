@@ -75,8 +75,8 @@ class Packer:
             places = np.array(self.places[bucket], np.int64).reshape(-1, 4)
             first = np.full(len(known), NEVER)
             np.minimum.at(first, places[:, 0], places[:, 1])
-            # Two bytes of a minimiser rule out nearly all other strings of a bucket.
-            marks = np.fromiter((minimiser & 0xFFFF for _, minimiser in known.values()), np.uint16, len(known))
+            # Four bytes of a minimiser rule out nearly all other strings, also in a bucket of millions.
+            marks = np.fromiter((minimiser & 0xFFFFFFFF for _, minimiser in known.values()), np.uint32, len(known))
             pack = task << 24 | self.packs
             yield bucket, 0, pack, press(b"\n".join(known)), press(first.tobytes() + marks.tobytes())
             # Neighbouring places are alike: differences, column by column, press well.
@@ -109,7 +109,7 @@ def earliest_documents(strings: list[bytes], first: np.ndarray, marks: np.ndarra
     """
     windows = np.fromiter((string.count(b" ") for string in strings), np.int64, len(strings)) + 2 - WINDOW
     table = np.where(np.arange(SHARED) < windows[:, None], first[:, None], NEVER)
-    shared = np.flatnonzero(np.bincount(marks, minlength=1)[marks] > 1)
+    shared = _not_alone(marks)
     names: dict[bytes, int] = {}
     words = [names.setdefault(word, len(names)) for i in shared.tolist() for word in strings[i].split(b" ")]
     lengths = windows[shared] + WINDOW - 1
@@ -135,12 +135,17 @@ def _maybe_repeated(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
     for i in range(WINDOW):
         hashes = hashes * np.uint64(0xD6E8FEB86659FD93) + scattered[starts + i]
-    ordered = np.sort(hashes)
+    return _not_alone(hashes)
+
+
+def _not_alone(values: np.ndarray) -> np.ndarray:
+    """Places of the values that occur more than once."""
+    ordered = np.sort(values)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(twice):
         return np.empty(0, np.int64)
-    place = np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)
-    return np.flatnonzero(twice[place] == hashes)
+    place = np.minimum(np.searchsorted(twice, values), len(twice) - 1)
+    return np.flatnonzero(twice[place] == values)
 
 
 def _repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +162,7 @@ def _repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 strings += expand(data).split(b"\n")
                 about, size = expand(numbers), len(strings) - offsets[pack]
                 first.append(np.frombuffer(about, np.int64, size))
-                marks.append(np.frombuffer(about, np.uint16, size, offset=8 * size))
+                marks.append(np.frombuffer(about, np.uint32, size, offset=8 * size))
                 continue
             if table is None:
                 table = earliest_documents(strings, np.concatenate(first), np.concatenate(marks))

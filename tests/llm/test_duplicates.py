@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import zstandard
+
 from pitwall.llm import near
 from pitwall.llm.components import star_components
 from pitwall.llm.exact import exact_duplicates
 from pitwall.llm.near import near_duplicates
+from pitwall.llm.passages import Packer
 
 ODD = [(1, None, "x"), (2, "", "x"), (3, " \n ", None), (4, "Word", "x"), (5, "word", "x"), (6, "ÄB c", "x"), (7, "äb c", "x"),
        (7, "äb c", "x"), (None, "word", "x"), (8, "a b " * 30_000, "x")]
@@ -94,3 +98,13 @@ def test_components_of_chains_and_loops(spark):
     got = dict(tuple(r) for r in star_components(spark.createDataFrame(chain, "u long, v long")).collect())
     want = {i: 0 for i in range(301)} | {999: 999, 1000: 999} | {i: 2000 for i in (2000, 2001, 2002)}
     assert got == want
+
+
+def test_strings_of_a_large_bucket_are_told_apart():
+    draw, packer, expand = random.Random(3), Packer(1), zstandard.ZstdDecompressor().decompress
+    packer.add(1, 0, " ".join(str(draw.random()) for _ in range(60_000)).encode())
+    (_, _, _, strings, about), _ = packer.rows(0)
+    size = expand(strings).count(b"\n") + 1
+    marks = np.frombuffer(expand(about), np.uint32, offset=8 * size)
+    # Only strings with equal marks are compared word by word, and none of these are equal.
+    assert len(marks) == size > 8000 and size - len(np.unique(marks)) < 5
