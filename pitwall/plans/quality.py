@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import instant
 from pitwall.operators.pick import order_struct
+from pitwall.operators.repeats import REPEATS, marked_repeats
 from pitwall.plans.silver import RACE, ROSTER_FIELDS
 
 CAR = ["session_key", "driver_number"]
@@ -86,7 +87,9 @@ def duplicate_laps(laps: DataFrame) -> DataFrame:
 
 def dedupe_laps(laps: DataFrame) -> DataFrame:
     """One row per distinct raw lap row; idempotent."""
-    return laps.distinct()
+    marked = marked_repeats(laps)
+    alone = marked.filter(~F.col(REPEATS)).drop(REPEATS)
+    return alone.unionByName(marked.filter(REPEATS).drop(REPEATS).distinct())
 
 
 def lap_rejection_reasons(enriched: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pitwall import reports
 from pitwall.functions.metrics import half_up_ratio
 from pitwall.operators.asof import asof_join
 from pitwall.operators.pick import pick_first
+from pitwall.operators.repeats import REPEATS, marked_repeats
 from pitwall.operators.ranking import global_row_number, top_k_per_group
 from pitwall.plans import model, quality
 
@@ -260,3 +261,19 @@ def test_numbering_keeps_every_row_of_a_table_in_many_partitions(spark):
 def test_means_of_summed_sums_are_rounded_once(spark):
     total = F.lit("901234996.0000000").cast("decimal(38,6)")
     assert spark.range(1).select(half_up_ratio(total, F.lit(10_000_000), 3)).first()[0] == 90.123
+
+
+def test_repeated_rows_are_told_from_the_others(spark):
+    nan = float("nan")
+    repeated = [(1, nan, [1, None], None), (1, None, None, "a"), (None, 0.0, [], "a"), (None, None, None, None)]
+    # Equal but for one value, or for the place of a NULL.
+    others = [(1, None, [1, None], None), (1, nan, [None, 1], None), (None, 0.0, None, "a"), (None, 0.0, [], "b")]
+    rows = spark.createDataFrame(repeated * 2 + [(None, -0.0, [], "a")] + others, "a long, b double, c array<long>, d string")
+    numbers = spark.range(20_000).selectExpr("id as a", "cast(id as double) as b", "array(id) as c", "'x' as d")
+    marked = marked_repeats(rows.unionByName(numbers))
+    assert marked.columns == [*rows.columns, REPEATS]
+    counts = {row[REPEATS]: row["count"] for row in marked.groupBy(REPEATS).count().collect()}
+    assert sum(counts.values()) == 20_013 and 9 <= counts[True] < 20
+    assert quality.dedupe_laps(rows).count() == 8 and quality.dedupe_laps(quality.dedupe_laps(rows)).count() == 8
+    # A bit map of one word marks some rows that are alone; the result is the same.
+    assert marked_repeats(numbers.unionByName(rows), bits=64).filter(REPEATS).count() > 100
