@@ -81,7 +81,7 @@ def sessions_without_meeting(sessions: DataFrame, meetings: DataFrame) -> DataFr
 def duplicate_laps(laps: DataFrame) -> DataFrame:
     """Distinct raw lap rows delivered more than once (every column equal, NULL equal
     NULL, NaN equal NaN, lists element by element), with their number of copies."""
-    grouped = laps.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = marked_repeats(laps).filter(REPEATS).groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1).select("session_key", "driver_number", "lap_number", "copies")
 
 
