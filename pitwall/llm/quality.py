@@ -23,6 +23,8 @@ BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 DOCUMENTS_PER_ADDED_VOTE = 10_000
+#: The fit looks ahead every so many rounds, once it has gone on for longer than most do.
+LOOK_AHEAD, LOOK_AHEAD_AFTER = 20, 500
 #: Each rule: its name, when it votes for a document, and when against.
 RULES = (
     ("symbols", "n_symbols * 50 <= n_words", "n_symbols * 10 > n_words"),
@@ -115,6 +117,13 @@ def posterior(accuracies: list[Accuracy], good_share: float) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
+def _ahead(before: list[float], last: list[float], now: list[float]) -> list[float]:
+    """Where three successive estimates lead to if their steps go on shrinking at the same rate."""
+    steps = [b - a for a, b in zip(last, now)]
+    rate = math.hypot(*steps) / max(1e-300, math.dist(before, last))
+    return [value + step * rate / (1 - rate) for value, step in zip(now, steps)] if rate < 1 else now
+
+
 def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 10_000,
                    tolerance: float = 1e-6) -> tuple[list[Accuracy], float]:
     """Each rule's accuracies and the share of good documents, from vote patterns and their numbers.
@@ -130,7 +139,9 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 10
     # corpus: beside millions of documents a single vote would let rare patterns drift for ever.
     added = max(1, total / DOCUMENTS_PER_ADDED_VOTE)
     share = lambda right, votes: min(0.999, (right + added) / (votes + 2 * added))
-    for _ in range(rounds if total else 0):
+    within = lambda value, least, most: min(most, max(least, value))
+    path: list[list[float]] = []
+    for done in range(1, 1 + rounds if total else 1):
         weights = [vote_weights(accuracy) for accuracy in accuracies]
         start = math.log(good_share / (1 - good_share))
         all_good, seen = 0.0, [[0.0] * 4 for _ in RULES]
@@ -151,6 +162,13 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 10
         accuracies, good_share = fitted, min(0.99, max(0.5, all_good / total))
         if moved < tolerance:
             break
+        path = [*path[-2:], [good_share, *(value for accuracy in accuracies for value in accuracy)]]
+        if done > LOOK_AHEAD_AFTER and done % LOOK_AHEAD == 0:
+            # Some mixes of patterns approach their estimates in thousands of ever smaller steps.
+            good_share, *ahead = _ahead(*path)
+            good_share = within(good_share, 0.5, 0.99)
+            on_good = [within(value, 0.5, 0.999) for value in ahead[::2]]
+            accuracies = [Accuracy(good, within(bad, 1 - good, 0.999)) for good, bad in zip(on_good, ahead[1::2])]
     else:
         if total:
             raise RuntimeError(f"the accuracies of the rules didn't settle in {rounds} rounds")

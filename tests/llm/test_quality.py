@@ -46,6 +46,17 @@ def test_fit_settles_on_millions_of_documents():
         assert [tuple(each) for each in accuracies] == [pytest.approx(tuple(each), abs=1e-5) for each in fits[0][0]]
 
 
+def test_fit_settles_on_a_mix_that_it_approaches_slowly():
+    thousands = {(-1, 0, 1, 1, -1, 1, 1): 16, (-1, 1, 0, 0, -1, 1, 1): 7, (-1, 1, 1, 1, -1, 1, 1): 147, (-1, 1, 1, 1, 0, 1, 1): 13,
+                 (1, -1, 1, 1, 1, 1, 1): 7, (1, 1, -1, -1, 1, 1, 1): 8, (1, 1, -1, 0, 1, 1, 1): 153, (1, 1, 1, 0, 1, 1, 1): 18,
+                 (1, 1, 1, 1, -1, 1, 1): 237, (1, 1, 1, 1, 0, 1, 1): 376}
+    patterns = [(votes, n * 1000) for votes, n in thousands.items()]
+    accuracies, good_share = fit_accuracies(patterns)
+    closer, closer_share = fit_accuracies(patterns, tolerance=1e-10)
+    assert good_share == pytest.approx(closer_share, abs=2e-3)
+    assert [tuple(each) for each in accuracies] == [pytest.approx(tuple(each), abs=2e-3) for each in closer]
+
+
 def test_measures_equal_brute_force(spark):
     draw = random.Random(7)
     bits = ["a", "b", "É", "日本", "#", "$%", "\x0b", "\x85", "<|>", "word", "Word"]
