@@ -12,7 +12,7 @@ from pitwall.plans import refetch
 from pitwall.plans.ingest import merged_laps
 from pitwall.plans.refresh import REFRESHED_TABLES, rebuild
 from pitwall.plans.refresh_sql import REFRESH_AFTER_REFETCH_SQL
-from pitwall.sinks.tables import new_namespace, replace_table
+from pitwall.sinks.tables import new_namespace, replace_table, replaced_partitions, stage_partitions
 from pitwall.sources.raw import RawTables, read_responses
 from tests.conftest import assert_same_rows
 
@@ -88,3 +88,28 @@ def test_a_failure_keeps_all_old_tables(spark, season, monkeypatch):
 def test_nothing_changes_without_fresh_laps(spark, season):
     namespace, raw, responses, _ = season
     assert refetch.merge_and_refresh(spark, namespace, responses.filter("status = 404"), raw) == []
+
+
+def test_partitions_change_places_without_writing_rows_again(spark):
+    namespace = new_namespace(spark, "refetch_test")
+    table, schema = f"{namespace}.laps", "lap int, year bigint"
+    replace_table(spark.createDataFrame([(1, 2023), (2, 2024), (3, None), (4, 2022)], schema), table, partition_by="year")
+    # Season 2024 has no rows any more, 2025 is new, and lap numbers come as another type.
+    fresh = spark.createDataFrame([(10, 2023), (30, None), (50, 2025)], "lap bigint, year bigint")
+    old = files(spark, table)
+    seasons = [2023, 2024, 2025, None]
+
+    staging = stage_partitions(fresh, table, "year")
+    with pytest.raises(OSError, match="made up"):
+        with replaced_partitions(spark, {table: (staging, seasons)}, "year"):
+            raise OSError("made up for the test")
+    assert files(spark, table) == old and rows(spark, namespace, "laps") == sorted(
+        f"Row(lap={lap}, year={year})" for lap, year in ((1, 2023), (2, 2024), (3, None), (4, 2022)))
+
+    staged = files(spark, staging)
+    with replaced_partitions(spark, {table: (staging, seasons)}, "year"):
+        pass
+    spark.sql(f"DROP TABLE {staging}")
+    assert files(spark, table) == staged | {path for path in old if path.parts[0] == "year=2022"}
+    assert rows(spark, namespace, "laps") == sorted(
+        f"Row(lap={lap}, year={year})" for lap, year in ((10, 2023), (30, None), (50, 2025), (4, 2022)))
